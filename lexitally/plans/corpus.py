@@ -455,3 +455,22 @@ def sampled_dominant_histogram(
 
 __all__ = [name for name in dir() if not name.startswith("_")]
 keyword_array  # re-exported for callers building custom lists
+
+
+def keyword_profile_clusters(spark: SparkSession, store_dir: str, k: int = 4) -> DataFrame:
+    """``doc_id, cluster, share, center``: documents grouped by their keyword mix.
+
+    A document's vector is the share of each keyword (default list order)
+    in its whole-word hits.
+    """
+    from lexitally.operators.clusters import kmeans_fixed_point
+
+    counts = word_counts_of(_store(spark, store_dir))
+    per_doc = counts.groupBy("doc_id").pivot("keyword", list(DEFAULT_KEYWORDS)).agg(F.first("n"))
+    total = sum((F.coalesce(F.col(c), F.lit(0)) for c in DEFAULT_KEYWORDS), F.lit(0))
+    shares = per_doc.select(
+        "doc_id",
+        F.array(*[(F.coalesce(F.col(c), F.lit(0)) / total).cast("double") for c in DEFAULT_KEYWORDS]).alias("share"),
+    )
+    clustered, _ = kmeans_fixed_point(shares, "share", k)
+    return clustered.select("doc_id", "cluster", "share", "center")

@@ -11,8 +11,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job scratch output.
 
     Taken from the session (``SparkContext.getCheckpointDir`` or the
-    ``spark.checkpoint.dir`` setting); a job never invents a machine-local
-    folder, since executors on other hosts could not read it.
+    ``spark.checkpoint.dir`` setting).  On a cluster a job never invents a
+    machine-local folder, since executors on other hosts could not read
+    it; only a local-mode session, whose executors share one machine, gets
+    a fresh temporary folder when none is set.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
@@ -20,6 +22,13 @@ def shared_dir(spark: SparkSession) -> str:
         base = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
         if base:
             sc.setCheckpointDir(base)
+    if not base and sc.master.startswith("local"):
+        # One machine runs every executor, so a local folder is shared by all.
+        import tempfile
+
+        base = tempfile.mkdtemp(prefix="lexitally-")
+        sc.setCheckpointDir(base)
+        base = sc.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "no shared folder configured: set spark.checkpoint.dir (or call "
