@@ -156,6 +156,8 @@ def spread(df: DataFrame) -> DataFrame:
     have thousands of splits, so for them this is a no-op and adds no
     shuffle.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
