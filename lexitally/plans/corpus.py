@@ -33,6 +33,7 @@ from lexitally.sources.store import (
     distinct_lines,
     redelivery_audit,
     skipped_files,
+    spread,
     strip_first_line_bom,
 )
 
@@ -131,7 +132,7 @@ def line_statistics(spark: SparkSession, store_dir: str) -> DataFrame:
     """
     s = _store(spark, store_dir)
     hits = F.aggregate(word_counts("text", DEFAULT_KEYWORDS), F.lit(0).cast("bigint"), lambda a, b: a + b)
-    per_line = s.lines.select(
+    per_line = spread(s.lines.select("file_id", "line_no", "text")).select(
         "file_id",
         "line_no",
         F.col("text").isNull().cast("long").alias("null_line"),
@@ -387,7 +388,8 @@ def approx_distinct_tokens_per_doc(spark: SparkSession, store_dir: str, rsd: flo
     """
     s = _store(spark, store_dir)
     per_file = (
-        s.lines.select("file_id", F.explode(letter_tokens("text")).alias("token"))
+        spread(s.lines.select("file_id", "text"))
+        .select("file_id", F.explode(letter_tokens("text")).alias("token"))
         .groupBy("file_id")
         .agg(F.approx_count_distinct("token", rsd).alias("distinct_tokens"))
     )
