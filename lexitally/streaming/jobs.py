@@ -43,31 +43,40 @@ def version_file_counts(lines: DataFrame, keywords: Sequence[str] = DEFAULT_KEYW
     return per_file.select("file_id", F.element_at(keyword_array(keywords), F.col("k") + 1).alias("keyword"), "n")
 
 
+STATE_SCHEMA = "path string, keyword string, n bigint, version int, file_id bigint, visible boolean"
+
+
 def merge_listing(
     spark: SparkSession, state_dir: str, arrivals: DataFrame, counts: DataFrame, version: int
 ) -> None:
-    """Merge one batch of listing rows into ``state_dir/{versions,counts}`` as snapshot ``version``.
+    """Merge one batch of listing rows into the state table as snapshot ``version``.
 
-    ``counts`` gives ``file_id, keyword, n`` for any file version.  Re-running
-    the same ``version`` rewrites the same snapshots.
+    The state holds, per path, one marker row (``keyword`` null) with the
+    highest version merged so far, visible or not, and one row per keyword
+    of that version when it is visible.  ``counts`` gives ``file_id,
+    keyword, n`` for any file version.  Re-running the same ``version``
+    rewrites the same snapshot.
     """
     newest = arrivals.groupBy("path").agg(
         F.max(F.struct("version", "file_id", is_visible().alias("visible"))).alias("r")
     ).select("path", "r.version", "r.file_id", "r.visible")
-    prev_versions = read_snapshot(spark, f"{state_dir}/versions", VERSIONS_SCHEMA, before=version)
-    prev_counts = read_snapshot(spark, f"{state_dir}/counts", COUNTS_SCHEMA, before=version)
-    cur = prev_versions.select("path", F.col("version").alias("cur"))
+    prev = read_snapshot(spark, f"{state_dir}/state", STATE_SCHEMA, before=version)
+    cur = prev.where(F.col("keyword").isNull()).select("path", F.col("version").alias("cur"))
     newer = newest.join(cur, "path", "left").where(F.col("cur").isNull() | (F.col("version") > F.col("cur")))
     newer = newer.drop("cur")
-    versions = prev_versions.join(newer.select("path"), "path", "left_anti").unionByName(newer)
-    added = (
-        newer.where("visible")
-        .join(counts, "file_id")
-        .select("path", "keyword", "n", "version")
+    markers = newer.select("path", F.lit(None).cast("string").alias("keyword"), F.lit(None).cast("bigint").alias("n"),
+                           "version", "file_id", "visible")
+    added = newer.where("visible").join(counts, "file_id").select(
+        "path", "keyword", "n", "version", "file_id", "visible"
     )
-    merged = prev_counts.join(newer.select("path"), "path", "left_anti").unionByName(added)
-    write_snapshot(versions, f"{state_dir}/versions", version)
-    write_snapshot(merged, f"{state_dir}/counts", version)
+    kept = prev.join(newer.select("path"), "path", "left_anti")
+    write_snapshot(kept.unionByName(markers).unionByName(added), f"{state_dir}/state", version)
+
+
+def counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """``path, keyword, n, version``: the current per-path keyword counts."""
+    state = read_snapshot(spark, f"{state_dir}/state", STATE_SCHEMA)
+    return state.where(F.col("keyword").isNotNull()).select("path", "keyword", "n", "version")
 
 
 def counts_upsert(spark: SparkSession, files: DataFrame, lines: DataFrame, state_dir: str) -> DataFrame:
@@ -83,7 +92,7 @@ def counts_upsert(spark: SparkSession, files: DataFrame, lines: DataFrame, state
     ]
     for i, day in enumerate(days):
         merge_listing(spark, state_dir, files.where(F.to_date("arrived_at") == F.lit(day)), counts, i)
-    return read_snapshot(spark, f"{state_dir}/counts", COUNTS_SCHEMA)
+    return counts_table(spark, state_dir)
 
 
 def run_listing_stream(
@@ -113,7 +122,7 @@ def run_listing_stream(
         .start()
     )
     q.awaitTermination()
-    return read_snapshot(spark, f"{state_dir}/counts", COUNTS_SCHEMA)
+    return counts_table(spark, state_dir)
 
 
 def _line_hits_stream(lines_stream: DataFrame, keywords: Sequence[str]) -> DataFrame:

@@ -81,3 +81,28 @@ def test_counts_text_round_trip(spark):
     assert sorted((r["doc_id"], r["keyword"], r["n"]) for r in back.collect()) == sorted(
         (r["doc_id"], r["keyword"], r["n"]) for r in counts.collect()
     )
+
+
+def test_text_directory_reader(spark, tmp_path):
+    import gzip
+
+    from lexitally.sources.files import read_corpus
+
+    # Made-up files covering line endings, a byte-order mark, gzip, hidden and nested files.
+    (tmp_path / "bom").write_bytes(b"\xef\xbb\xbfx\r\ny\rz\n")
+    (tmp_path / "g.gz").write_bytes(gzip.compress(b"sports\n"))
+    (tmp_path / "bad").write_bytes(b"\xffsports\n")
+    (tmp_path / "_h").write_text("education\n")
+    (tmp_path / ".d").write_text("education\n")
+    (tmp_path / "empty").write_text("")
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "sub" / "nested").write_text("education\n")
+    rows = read_corpus(spark, str(tmp_path)).collect()
+    by_doc = {}
+    for r in rows:
+        by_doc.setdefault(r["doc_id"].rsplit("/", 1)[-1], []).append(r["text"])
+    assert sorted(by_doc["bom"]) == ["x", "y", "z"]
+    assert by_doc["g.gz"] == ["sports"]
+    assert set(by_doc) == {"bom", "g.gz", "bad"}
+    counts = keyword_counts(read_corpus(spark, str(tmp_path)), "doc_id", "text", DEFAULT_KEYWORDS, "substring")
+    assert {r["keyword"] for r in counts.collect()} == {"sports"}
