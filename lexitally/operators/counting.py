@@ -93,7 +93,7 @@ def corpus_counts(
     along for each document.
     """
     keywords = normalize_keywords(keywords, "word" if mode == "word" else "substring")
-    docs = current_files(files).select("file_id", "doc_id", *extra)
+    docs = current_files(files, keep=extra).select("file_id", "doc_id", *extra)
     counted = file_counts(lines, keywords, mode).join(docs, "file_id")
     return name_keywords(counted, keywords).select("doc_id", "keyword", "n", *extra)
 

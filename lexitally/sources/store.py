@@ -22,6 +22,7 @@ per ``(file_id, line_no)``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -180,14 +181,20 @@ def visible_versions(files: DataFrame) -> DataFrame:
     return files.where(is_visible()).withColumn("doc_id", F.col("path"))
 
 
-def current_files(files: DataFrame) -> DataFrame:
+RULE_COLUMNS = ("file_id", "root", "dir", "name", "deleted")
+
+
+def current_files(files: DataFrame, keep: Sequence[str] | None = ()) -> DataFrame:
     """The corpus documents: per path its highest version, if that one is readable.
 
-    One row per document with the listing columns plus ``doc_id`` (the
-    path).  One shuffle of the listing on ``path``; ``(path, version)`` is
-    unique, so the max-struct pick is deterministic.
+    One row per document with ``doc_id`` (the path), the columns the corpus
+    rules read, and the listing columns named in ``keep`` (``None`` keeps
+    all).  Only those columns are read from the listing.  One shuffle of
+    the listing on ``path``; ``(path, version)`` is unique, so the
+    max-struct pick is deterministic.
     """
-    cols = [c for c in files.columns if c not in ("path", "version")]
+    wanted = [c for c in files.columns if c not in ("path", "version")] if keep is None else list(keep)
+    cols = list(dict.fromkeys([*RULE_COLUMNS, *wanted]))
     latest = files.groupBy("path").agg(F.max(F.struct("version", *cols)).alias("r"))
     return (
         latest.select("path", "r.*")

@@ -33,3 +33,9 @@ def test_top_k_limits_each_group_before_the_shuffle(spark, base):
     df = corpus.top_documents_per_keyword(spark, base)
     df.collect()
     assert "WindowGroupLimit" in plan(df)
+
+
+def test_listing_scan_reads_only_rule_columns(spark, base):
+    p = plan(corpus.dominant_report(spark, base))
+    listing = [line for line in p.splitlines() if "doc_files" in line and "ReadSchema" in line]
+    assert listing and all("size_bytes" not in line and "codec" not in line for line in listing)
