@@ -164,3 +164,125 @@ step(doc_id, t, i, hit) AS (
 )
 SELECT doc_id, hit AS keyword, count(*)::BIGINT AS n FROM step WHERE hit IS NOT NULL GROUP BY doc_id, hit
 """
+
+_COUNTS = f"""
+WITH {_CORPUS},
+counts AS (
+  SELECT doc_id, word AS keyword, count(*)::BIGINT AS n
+  FROM words WHERE word IN ('education', 'politics', 'sports', 'agriculture') GROUP BY doc_id, word
+)"""
+
+DOMINANT_MARGIN_SQL = f"""
+{_COUNTS},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY n DESC, keyword) AS r FROM counts)
+SELECT a.doc_id, a.keyword AS winner, a.n AS winner_n, b.keyword AS runner_up,
+       coalesce(b.n, 0)::BIGINT AS runner_n, (a.n - coalesce(b.n, 0))::BIGINT AS margin
+FROM ranked a LEFT JOIN ranked b ON a.doc_id = b.doc_id AND b.r = 2
+WHERE a.r = 1
+"""
+
+TOP_DOCUMENTS_PER_KEYWORD_SQL = f"""
+{_COUNTS}
+SELECT keyword, rank::INTEGER AS rank, doc_id, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY keyword ORDER BY n DESC, doc_id) AS rank FROM counts
+) WHERE rank <= 10
+"""
+
+DIRECTORY_KEYWORD_TOTALS_SQL = f"""
+{_COUNTS}
+SELECT cur.root, keyword, count(*)::BIGINT AS docs, sum(n)::BIGINT AS hits
+FROM counts JOIN cur ON cur.path = counts.doc_id GROUP BY cur.root, keyword
+"""
+
+DIRECTORY_DOMINANT_HISTOGRAM_SQL = f"""
+{_COUNTS}
+SELECT cur.root, keyword, count(*)::BIGINT AS n_docs FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY n DESC, keyword) AS r FROM counts
+) w JOIN cur ON cur.path = w.doc_id WHERE r = 1 GROUP BY cur.root, keyword
+"""
+
+MONTHLY_DOMINANT_HISTOGRAM_SQL = f"""
+{_COUNTS}
+SELECT strftime(cur.modified_at, '%Y-%m') AS month, keyword, count(*)::BIGINT AS n_docs FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY n DESC, keyword) AS r FROM counts
+) w JOIN cur ON cur.path = w.doc_id WHERE r = 1 GROUP BY 1, 2
+"""
+
+KEYWORD_COOCCURRENCE_SQL = f"""
+{_COUNTS},
+pairs AS (
+  SELECT a.keyword AS keyword_a, b.keyword AS keyword_b
+  FROM (VALUES ('agriculture'), ('education'), ('politics'), ('sports')) a(keyword),
+       (VALUES ('agriculture'), ('education'), ('politics'), ('sports')) b(keyword)
+  WHERE a.keyword < b.keyword
+)
+SELECT p.keyword_a, p.keyword_b, count(DISTINCT x.doc_id)::BIGINT AS n_docs
+FROM pairs p
+LEFT JOIN counts x ON x.keyword = p.keyword_a
+LEFT JOIN counts y ON y.keyword = p.keyword_b AND y.doc_id = x.doc_id
+WHERE y.doc_id IS NOT NULL OR x.doc_id IS NULL
+GROUP BY p.keyword_a, p.keyword_b
+UNION ALL
+SELECT p.keyword_a, p.keyword_b, 0 FROM pairs p
+WHERE NOT EXISTS (
+  SELECT 1 FROM counts x JOIN counts y ON x.doc_id = y.doc_id
+  WHERE x.keyword = p.keyword_a AND y.keyword = p.keyword_b
+)
+"""
+
+CORPUS_LINE_STATS_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY version DESC) AS rn FROM doc_files
+  ) WHERE rn = 1 AND NOT deleted AND NOT (starts_with(name, '_') OR starts_with(name, '.')) AND dir = root
+),
+lines AS (SELECT DISTINCT ON (file_id, line_no) file_id, line_no, text FROM doc_lines),
+per_line AS (
+  SELECT file_id, line_no, text,
+         list_filter(string_split(lower(regexp_replace(coalesce(text, ''), '[^A-Za-z]+', ' ', 'g')), ' '),
+                     lambda w: w <> '') AS words
+  FROM lines
+)
+SELECT cur.path AS doc_id, p.file_id, count(*)::BIGINT AS lines,
+       sum(CASE WHEN p.text IS NULL THEN 1 ELSE 0 END)::BIGINT AS null_lines,
+       sum(coalesce(length(p.text), 0))::BIGINT AS chars,
+       sum(len(p.words))::BIGINT AS letter_tokens,
+       sum(len(list_filter(p.words, lambda w: w IN ('education', 'politics', 'sports', 'agriculture'))))::BIGINT
+         AS word_hits
+FROM per_line p JOIN cur USING (file_id)
+GROUP BY cur.path, p.file_id
+"""
+
+KEYWORD_SET_VALIDATION_SQL = """
+WITH k AS (
+  SELECT set_id, position, mode, lower(keyword) AS kw FROM keyword_sets
+),
+agg AS (
+  SELECT set_id, count(*)::INTEGER AS n_keywords,
+    bool_or(kw IS NULL OR kw = '') AS e,
+    bool_or(regexp_matches(kw, '[\\s\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]')) AS w,
+    count(kw) <> count(DISTINCT kw) AS d,
+    bool_or(mode IN ('word', 'both') AND NOT regexp_full_match(coalesce(kw, ''), '[a-z]+')) AS l,
+    bool_or(regexp_matches(kw, '[/,-]')) AS s
+  FROM k GROUP BY set_id
+)
+SELECT set_id, n_keywords,
+  CASE WHEN e OR w OR d OR l OR s THEN false ELSE true END AS valid,
+  CASE WHEN e THEN 'null_or_empty' WHEN w THEN 'whitespace' WHEN d THEN 'duplicate'
+       WHEN l THEN 'non_letter' WHEN s THEN 'separator' END AS reason
+FROM agg
+"""
+
+PAGES_DOMINANT_WORDS_SQL = """
+WITH w AS (
+  SELECT page_id, unnest(string_split(lower(regexp_replace(html, '[^A-Za-z]+', ' ', 'g')), ' ')) AS word
+  FROM pages
+),
+c AS (
+  SELECT page_id, word AS keyword, count(*) AS n FROM w
+  WHERE word IN ('that', 'for', 'was', 'with') GROUP BY page_id, word
+)
+SELECT keyword, count(*)::BIGINT AS n_docs FROM (
+  SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY n DESC, keyword) AS r FROM c
+) WHERE r = 1 GROUP BY keyword
+"""

@@ -24,6 +24,15 @@ CASES = [
     (shared.documents_dominant_words, reference_sql.DOCUMENTS_DOMINANT_WORDS_SQL),
     (shared.conversations_word_counts, reference_sql.CONVERSATIONS_WORD_COUNTS_SQL),
     (shared.documents_substring_counts, reference_sql.DOCUMENTS_SUBSTRING_COUNTS_SQL),
+    (corpus.margin_report, reference_sql.DOMINANT_MARGIN_SQL),
+    (corpus.top_documents_per_keyword, reference_sql.TOP_DOCUMENTS_PER_KEYWORD_SQL),
+    (corpus.directory_keyword_totals, reference_sql.DIRECTORY_KEYWORD_TOTALS_SQL),
+    (corpus.directory_dominant_histogram, reference_sql.DIRECTORY_DOMINANT_HISTOGRAM_SQL),
+    (corpus.monthly_dominant_histogram, reference_sql.MONTHLY_DOMINANT_HISTOGRAM_SQL),
+    (corpus.keyword_cooccurrence, reference_sql.KEYWORD_COOCCURRENCE_SQL),
+    (corpus.line_statistics, reference_sql.CORPUS_LINE_STATS_SQL),
+    (versions.keyword_set_validation, reference_sql.KEYWORD_SET_VALIDATION_SQL),
+    (shared.pages_dominant_words, reference_sql.PAGES_DOMINANT_WORDS_SQL),
 ]
 
 
