@@ -286,3 +286,90 @@ SELECT keyword, count(*)::BIGINT AS n_docs FROM (
   SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY n DESC, keyword) AS r FROM c
 ) WHERE r = 1 GROUP BY keyword
 """
+
+# Consuming substring counts over the corpus.  DuckDB lower-cases a dotted
+# capital I to a plain i, Java to i plus a combining dot; the replace spells
+# out the Java mapping first.
+_SUBSTRING = f"""
+WITH RECURSIVE {_CORPUS},
+kw(i, k) AS (VALUES (1, 'education'), (2, 'politics'), (3, 'sports'), (4, 'agriculture')),
+tok AS (
+  SELECT cur.path AS doc_id,
+         unnest(regexp_split_to_array(lower(replace(lines.text, 'İ', 'i' || chr(775))), '[ \\t\\n\\r\\f]+')) AS t
+  FROM lines JOIN cur USING (file_id) WHERE lines.text IS NOT NULL
+),
+step(doc_id, t, i, hit) AS (
+  SELECT doc_id, t, 1, CAST(NULL AS VARCHAR) FROM tok
+  WHERE regexp_matches(t, 'education|politics|sports|agriculture')
+  UNION ALL
+  SELECT doc_id,
+         CASE WHEN contains(t, k) THEN regexp_replace(t, k, '') ELSE t END,
+         CASE WHEN contains(t, k) THEN i ELSE i + 1 END,
+         CASE WHEN contains(t, k) THEN k END
+  FROM step JOIN kw USING (i)
+),
+sub AS (SELECT doc_id, hit AS keyword, count(*)::BIGINT AS n FROM step WHERE hit IS NOT NULL GROUP BY doc_id, hit),
+wc AS (
+  SELECT doc_id, word AS keyword, count(*)::BIGINT AS n
+  FROM words WHERE word IN ('education', 'politics', 'sports', 'agriculture') GROUP BY doc_id, word
+),
+sig AS (
+  SELECT doc_id, list(keyword ORDER BY n, keyword) AS signature
+  FROM (SELECT doc_id, n, max(keyword) AS keyword FROM sub GROUP BY doc_id, n) GROUP BY doc_id
+)"""
+
+SUBSTRING_COUNTS_SQL = f"{_SUBSTRING}\nSELECT doc_id, keyword, n FROM sub"
+
+KEYWORD_PROFILE_SQL = f"""{_SUBSTRING}
+SELECT doc_id, list({{'keyword': keyword, 'n': n}} ORDER BY keyword) AS profile FROM sub GROUP BY doc_id
+"""
+
+RANK_SIGNATURE_SQL = f"{_SUBSTRING}\nSELECT doc_id, signature FROM sig"
+
+RANK_SIGNATURE_KEEP_TIES_SQL = f"""{_SUBSTRING}
+SELECT doc_id, list(keyword ORDER BY n, keyword) AS signature FROM sub GROUP BY doc_id
+"""
+
+SAME_RANK_REPORT_SQL = f"""{_SUBSTRING}
+SELECT signature, count(*)::BIGINT AS n_docs FROM sig GROUP BY signature
+"""
+
+SIGNATURE_LENGTH_HISTOGRAM_SQL = f"""{_SUBSTRING}
+SELECT len(signature)::INTEGER AS length, count(*)::BIGINT AS n_docs FROM sig GROUP BY 1
+"""
+
+SIGNATURE_POSITION_HISTOGRAM_SQL = f"""{_SUBSTRING}
+SELECT signature[p] AS keyword, p::INTEGER AS position, count(*)::BIGINT AS n_docs
+FROM sig, range(1, 7) r(p) WHERE p <= len(signature) GROUP BY 1, 2
+"""
+
+MATCHER_DISAGREEMENT_SQL = f"""{_SUBSTRING}
+SELECT coalesce(wc.doc_id, sub.doc_id) AS doc_id, coalesce(wc.keyword, sub.keyword) AS keyword,
+       coalesce(wc.n, 0)::BIGINT AS word_n, coalesce(sub.n, 0)::BIGINT AS sub_n
+FROM wc FULL OUTER JOIN sub ON wc.doc_id = sub.doc_id AND wc.keyword = sub.keyword
+WHERE coalesce(wc.n, 0) <> coalesce(sub.n, 0)
+"""
+
+KEYWORD_DOCUMENT_FREQUENCY_SQL = f"""{_SUBSTRING},
+modes AS (SELECT 'word' AS mode, * FROM wc UNION ALL SELECT 'substring', * FROM sub),
+grid AS (
+  SELECT m.mode, k.keyword FROM (VALUES ('word'), ('substring')) m(mode),
+       (VALUES ('education'), ('politics'), ('sports'), ('agriculture')) k(keyword)
+)
+SELECT g.mode, g.keyword, count(x.doc_id)::BIGINT AS docs, coalesce(sum(x.n), 0)::BIGINT AS hits
+FROM grid g LEFT JOIN modes x ON x.mode = g.mode AND x.keyword = g.keyword
+GROUP BY g.mode, g.keyword
+"""
+
+ABSENT_KEYWORD_REPORT_SQL = f"""{_SUBSTRING},
+modes AS (SELECT 'word' AS mode, * FROM wc UNION ALL SELECT 'substring', * FROM sub),
+grid AS (
+  SELECT m.mode, k.keyword FROM (VALUES ('word'), ('substring')) m(mode),
+       (VALUES ('education'), ('politics'), ('sports'), ('agriculture')) k(keyword)
+),
+hit_docs AS (SELECT mode, count(DISTINCT doc_id) AS d FROM modes GROUP BY mode)
+SELECT g.mode, g.keyword,
+       (coalesce(h.d, 0) - (SELECT count(*) FROM modes x WHERE x.mode = g.mode AND x.keyword = g.keyword))::BIGINT
+         AS n_docs
+FROM grid g LEFT JOIN hit_docs h USING (mode)
+"""

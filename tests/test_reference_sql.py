@@ -33,10 +33,24 @@ CASES = [
     (corpus.line_statistics, reference_sql.CORPUS_LINE_STATS_SQL),
     (versions.keyword_set_validation, reference_sql.KEYWORD_SET_VALIDATION_SQL),
     (shared.pages_dominant_words, reference_sql.PAGES_DOMINANT_WORDS_SQL),
+    (corpus.consuming_substring_counts, reference_sql.SUBSTRING_COUNTS_SQL),
+    (corpus.profiles, reference_sql.KEYWORD_PROFILE_SQL),
+    (corpus.signatures, reference_sql.RANK_SIGNATURE_SQL),
+    (corpus.signatures_keep_ties, reference_sql.RANK_SIGNATURE_KEEP_TIES_SQL),
+    (corpus.same_rank_report, reference_sql.SAME_RANK_REPORT_SQL),
+    (corpus.signature_length_histogram, reference_sql.SIGNATURE_LENGTH_HISTOGRAM_SQL),
+    (corpus.signature_position_histogram, reference_sql.SIGNATURE_POSITION_HISTOGRAM_SQL),
+    (corpus.matcher_disagreement, reference_sql.MATCHER_DISAGREEMENT_SQL),
+    (corpus.keyword_document_frequency, reference_sql.KEYWORD_DOCUMENT_FREQUENCY_SQL),
+    (corpus.absent_keyword_report, reference_sql.ABSENT_KEYWORD_REPORT_SQL),
 ]
 
 
 def norm(v):
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
+    if isinstance(v, tuple):
+        return tuple(norm(x) for x in v)
     if isinstance(v, float):
         return round(v, 9) if not math.isnan(v) else "nan"
     if isinstance(v, list):
