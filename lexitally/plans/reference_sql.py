@@ -373,3 +373,128 @@ SELECT g.mode, g.keyword,
          AS n_docs
 FROM grid g LEFT JOIN hit_docs h USING (mode)
 """
+
+# Saved stage lines: copies dropped, trailing CR removed, empty lines skipped.
+_STAGE = """
+st AS (
+  SELECT run_id, stage, part_file, line_no, regexp_replace(line, '\\r$', '') AS l
+  FROM (SELECT DISTINCT ON (run_id, stage, part_file, line_no) * FROM stage_lines)
+),
+"""
+
+_TRIM = "regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+def _int(x: str, low: int = 1) -> str:
+    t = _TRIM.format(x=x)
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]{{1,38}}') "
+        f"AND TRY_CAST({t} AS DECIMAL(38,0)) BETWEEN {low} AND 2147483647 "
+        f"THEN TRY_CAST({t} AS DECIMAL(38,0))::BIGINT END"
+    )
+
+
+_COUNTS_LINES = f"""
+WITH {_STAGE}
+c AS (
+  SELECT run_id,
+         regexp_extract(l, '^(.*)\\t[^\\t]*$', 1) AS key,
+         regexp_extract(l, '^.*\\t([^\\t]*)$', 1) AS num,
+         contains(l, chr(9)) AS has_tab
+  FROM st WHERE stage = 'counts' AND l <> ''
+),
+good AS (
+  SELECT run_id,
+         regexp_extract(key, '^(.*)/[^/]*$', 1) AS doc_id,
+         regexp_extract(key, '^.*/([^/]*)$', 1) AS keyword,
+         {_int('num')} AS n
+  FROM c WHERE has_tab AND contains(key, '/')
+),
+saved AS (
+  SELECT run_id, doc_id, keyword, max(n) AS n FROM good
+  WHERE keyword <> '' AND n IS NOT NULL GROUP BY run_id, doc_id, keyword
+)"""
+
+PARSE_SAVED_COUNTS_SQL = f"{_COUNTS_LINES}\nSELECT run_id, doc_id, keyword, n FROM saved"
+
+PARSE_SAVED_WINNERS_SQL = f"""
+WITH {_STAGE}
+w AS (
+  SELECT run_id, part_file, line_no, split_part(l, chr(9), 1) AS first, contains(l, chr(9)) AS has_tab
+  FROM st WHERE stage = 'winners' AND l <> ''
+)
+SELECT run_id, part_file, line_no, split_part(first, '-', 1) AS keyword,
+       {_int("substr(first, strpos(first, '-') + 1)")} AS n
+FROM w
+WHERE has_tab AND contains(first, '-') AND {_int("substr(first, strpos(first, '-') + 1)")} IS NOT NULL
+"""
+
+PARSE_SAVED_PROFILES_SQL = f"""
+WITH {_STAGE}
+p AS (
+  SELECT run_id, part_file, line_no,
+         regexp_extract(l, '^(.*)\\t[^\\t]*$', 1) AS doc_id,
+         regexp_extract(l, '^.*\\t([^\\t]*)$', 1) AS items
+  FROM st WHERE stage = 'profiles' AND l <> '' AND contains(l, chr(9))
+),
+i AS (
+  SELECT run_id, part_file, line_no, doc_id, unnest(string_split(items, ',')) AS item FROM p
+),
+parsed AS (
+  SELECT *, split_part(item, '-', 1) AS keyword,
+         CASE WHEN contains(item, '-') THEN {_int("substr(item, strpos(item, '-') + 1)")} END AS n
+  FROM i WHERE item <> ''
+),
+bad AS (
+  SELECT DISTINCT run_id, part_file, line_no FROM parsed WHERE n IS NULL OR keyword = ''
+)
+SELECT run_id, doc_id, keyword, max(n) AS n
+FROM parsed ANTI JOIN bad USING (run_id, part_file, line_no)
+GROUP BY run_id, doc_id, keyword
+"""
+
+PARSE_SAVED_HISTOGRAMS_SQL = f"""
+WITH {_STAGE}
+h AS (
+  SELECT run_id, stage,
+         list_filter(string_split(regexp_extract(l, '^(.*)\\t[^\\t]*$', 1), ','), lambda x: x <> '') AS signature,
+         {_int("regexp_extract(l, '^.*\\t([^\\t]*)$', 1)", low=0)} AS n_docs
+  FROM st WHERE stage IN ('winner_histogram', 'signature_histogram') AND l <> '' AND contains(l, chr(9))
+)
+SELECT run_id, stage, signature, max(n_docs) AS n_docs FROM h WHERE n_docs IS NOT NULL
+GROUP BY run_id, stage, signature
+"""
+
+_ELIGIBLE = """
+saved_stages AS (
+  SELECT run_id, bool_or(stage = 'counts') AS c, bool_or(stage = 'winners') AS w,
+         bool_or(stage = 'profiles') AS p, bool_or(stage = 'winner_histogram') AS wh,
+         bool_or(stage = 'signature_histogram') AS sh
+  FROM stage_lines GROUP BY run_id
+)"""
+
+DOMINANT_RESUME_FROM_COUNTS_SQL = f"""{_COUNTS_LINES},
+{_ELIGIBLE},
+runs_ok AS (
+  SELECT run_id FROM runs JOIN saved_stages USING (run_id) WHERE job = 'dominant' AND c AND NOT w AND NOT wh
+),
+win AS (
+  SELECT run_id, doc_id, keyword, row_number() OVER (PARTITION BY run_id, doc_id ORDER BY n DESC, keyword) AS r
+  FROM saved WHERE run_id IN (SELECT run_id FROM runs_ok)
+)
+SELECT run_id, keyword, count(*)::BIGINT AS n_docs FROM win WHERE r = 1 GROUP BY run_id, keyword
+"""
+
+SAME_RANK_RESUME_FROM_COUNTS_SQL = f"""{_COUNTS_LINES},
+{_ELIGIBLE},
+runs_ok AS (
+  SELECT run_id FROM runs JOIN saved_stages USING (run_id) WHERE job = 'same_rank' AND c AND NOT p AND NOT sh
+),
+sig AS (
+  SELECT run_id, doc_id, list(keyword ORDER BY n, keyword) AS signature FROM (
+    SELECT run_id, doc_id, n, max(keyword) AS keyword FROM saved
+    WHERE run_id IN (SELECT run_id FROM runs_ok) GROUP BY run_id, doc_id, n
+  ) GROUP BY run_id, doc_id
+)
+SELECT run_id, signature, count(*)::BIGINT AS n_docs FROM sig GROUP BY run_id, signature
+"""

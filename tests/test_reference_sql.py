@@ -43,6 +43,12 @@ CASES = [
     (corpus.matcher_disagreement, reference_sql.MATCHER_DISAGREEMENT_SQL),
     (corpus.keyword_document_frequency, reference_sql.KEYWORD_DOCUMENT_FREQUENCY_SQL),
     (corpus.absent_keyword_report, reference_sql.ABSENT_KEYWORD_REPORT_SQL),
+    (archive.saved_counts, reference_sql.PARSE_SAVED_COUNTS_SQL),
+    (archive.saved_winners, reference_sql.PARSE_SAVED_WINNERS_SQL),
+    (archive.saved_profiles, reference_sql.PARSE_SAVED_PROFILES_SQL),
+    (archive.saved_histograms, reference_sql.PARSE_SAVED_HISTOGRAMS_SQL),
+    (archive.dominant_resume_from_counts, reference_sql.DOMINANT_RESUME_FROM_COUNTS_SQL),
+    (archive.same_rank_resume_from_counts, reference_sql.SAME_RANK_RESUME_FROM_COUNTS_SQL),
 ]
 
 
@@ -60,9 +66,11 @@ def norm(v):
     return v
 
 
-@pytest.fixture(scope="module")
-def duck(data_dir):
-    base = os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def duck(request, data_dir):
+    base = os.path.join(data_dir, request.param)
+    if not os.path.isdir(base):
+        pytest.skip(f"{base} is missing")
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
