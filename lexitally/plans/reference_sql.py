@@ -498,3 +498,203 @@ sig AS (
 )
 SELECT run_id, signature, count(*)::BIGINT AS n_docs FROM sig GROUP BY run_id, signature
 """
+
+KEYWORD_DENSITY_SQL = f"""
+SELECT doc_id, letter_tokens AS tokens, word_hits AS hits, 1000.0 * word_hits / letter_tokens AS per_thousand
+FROM ({CORPUS_LINE_STATS_SQL}) WHERE letter_tokens > 0
+"""
+
+SAME_RANK_KEEP_TIES_REPORT_SQL = f"""{_SUBSTRING}
+SELECT signature, count(*)::BIGINT AS n_docs FROM (
+  SELECT doc_id, list(keyword ORDER BY n, keyword) AS signature FROM sub GROUP BY doc_id
+) GROUP BY signature
+"""
+
+SIGNATURE_PEERS_SQL = f"""{_SUBSTRING}
+SELECT doc_id, signature, (count(*) OVER (PARTITION BY signature) - 1)::BIGINT AS peers FROM sig
+"""
+
+TIE_REPORT_SQL = f"""{_SUBSTRING},
+top AS (
+  SELECT doc_id, list(keyword ORDER BY keyword) AS t FROM (
+    SELECT doc_id, keyword, n, max(n) OVER (PARTITION BY doc_id) AS m FROM wc
+  ) WHERE n = m GROUP BY doc_id
+),
+dropped AS (
+  SELECT doc_id, list(keyword ORDER BY keyword) AS d FROM (
+    SELECT doc_id, keyword, n, max(keyword) OVER (PARTITION BY doc_id, n) AS last FROM sub
+  ) WHERE keyword <> last GROUP BY doc_id
+),
+both_ AS (
+  SELECT coalesce(top.doc_id, dropped.doc_id) AS doc_id,
+         CASE WHEN len(top.t) > 1 THEN top.t ELSE []::VARCHAR[] END AS top_tied,
+         coalesce(dropped.d, []::VARCHAR[]) AS dropped
+  FROM top FULL OUTER JOIN dropped ON top.doc_id = dropped.doc_id
+)
+SELECT doc_id, top_tied, dropped FROM both_ WHERE len(top_tied) > 0 OR len(dropped) > 0
+"""
+
+# Word counts of every visible file version, and consecutive visible versions.
+_VERSIONS = """
+vis AS (
+  SELECT * FROM doc_files
+  WHERE NOT deleted AND NOT (starts_with(name, '_') OR starts_with(name, '.')) AND dir = root
+),
+pairs AS (
+  SELECT path, lag(version) OVER w AS from_version, version AS to_version,
+         lag(file_id) OVER w AS from_file, file_id AS to_file
+  FROM vis WINDOW w AS (PARTITION BY path ORDER BY version)
+  QUALIFY from_version IS NOT NULL
+),
+vlines AS (SELECT DISTINCT ON (file_id, line_no) file_id, line_no, text FROM doc_lines)"""
+
+VERSION_COUNT_DELTAS_SQL = f"""
+WITH {_VERSIONS},
+vwords AS (
+  SELECT file_id, unnest(string_split(lower(regexp_replace(text, '[^A-Za-z]+', ' ', 'g')), ' ')) AS word
+  FROM vlines WHERE text IS NOT NULL AND file_id IN (SELECT file_id FROM vis)
+),
+vc AS (
+  SELECT file_id, word AS keyword, count(*) AS n FROM vwords
+  WHERE word IN ('education', 'politics', 'sports', 'agriculture') GROUP BY 1, 2
+),
+kw(keyword) AS (VALUES ('education'), ('politics'), ('sports'), ('agriculture'))
+SELECT p.path, p.from_version, p.to_version, kw.keyword,
+       coalesce(a.n, 0)::BIGINT AS from_n, coalesce(b.n, 0)::BIGINT AS to_n,
+       (coalesce(b.n, 0) - coalesce(a.n, 0))::BIGINT AS delta
+FROM pairs p CROSS JOIN kw
+LEFT JOIN vc a ON a.file_id = p.from_file AND a.keyword = kw.keyword
+LEFT JOIN vc b ON b.file_id = p.to_file AND b.keyword = kw.keyword
+WHERE coalesce(a.n, 0) <> coalesce(b.n, 0)
+"""
+
+VERSION_SIGNATURE_CHANGES_SQL = f"""
+WITH RECURSIVE {_VERSIONS},
+kw(i, k) AS (VALUES (1, 'education'), (2, 'politics'), (3, 'sports'), (4, 'agriculture')),
+tok AS (
+  SELECT file_id, unnest(regexp_split_to_array(lower(replace(text, 'İ', 'i' || chr(775))), '[ \\t\\n\\r\\f]+')) AS t
+  FROM vlines WHERE text IS NOT NULL AND file_id IN (SELECT file_id FROM vis)
+),
+step(file_id, t, i, hit) AS (
+  SELECT file_id, t, 1, CAST(NULL AS VARCHAR) FROM tok WHERE regexp_matches(t, 'education|politics|sports|agriculture')
+  UNION ALL
+  SELECT file_id, CASE WHEN contains(t, k) THEN regexp_replace(t, k, '') ELSE t END,
+         CASE WHEN contains(t, k) THEN i ELSE i + 1 END, CASE WHEN contains(t, k) THEN k END
+  FROM step JOIN kw USING (i)
+),
+vs AS (SELECT file_id, hit AS keyword, count(*) AS n FROM step WHERE hit IS NOT NULL GROUP BY 1, 2),
+vsig AS (
+  SELECT file_id, list(keyword ORDER BY n, keyword) AS signature
+  FROM (SELECT file_id, n, max(keyword) AS keyword FROM vs GROUP BY file_id, n) GROUP BY file_id
+)
+SELECT p.path, p.from_version, p.to_version,
+       coalesce(a.signature, []::VARCHAR[]) AS from_signature,
+       coalesce(b.signature, []::VARCHAR[]) AS to_signature,
+       coalesce(a.signature, []::VARCHAR[]) <> coalesce(b.signature, []::VARCHAR[]) AS changed
+FROM pairs p LEFT JOIN vsig a ON a.file_id = p.from_file LEFT JOIN vsig b ON b.file_id = p.to_file
+"""
+
+DOMINANT_RESUME_FROM_WINNERS_SQL = f"""
+WITH {_STAGE}
+{_ELIGIBLE.strip()},
+runs_ok AS (
+  SELECT run_id FROM runs JOIN saved_stages USING (run_id) WHERE job = 'dominant' AND w AND NOT wh
+)
+SELECT run_id, split_part(split_part(l, chr(9), 1), '-', 1) AS keyword, count(*)::BIGINT AS n_docs
+FROM st
+WHERE stage = 'winners' AND l <> '' AND contains(l, chr(9)) AND contains(split_part(l, chr(9), 1), '-')
+  AND run_id IN (SELECT run_id FROM runs_ok)
+GROUP BY 1, 2
+"""
+
+SAME_RANK_RESUME_FROM_PROFILES_SQL = f"""
+WITH profiles AS ({PARSE_SAVED_PROFILES_SQL}),
+{_ELIGIBLE.strip()},
+runs_ok AS (
+  SELECT run_id FROM runs JOIN saved_stages USING (run_id) WHERE job = 'same_rank' AND p AND NOT sh
+),
+sig AS (
+  SELECT run_id, doc_id, list(keyword ORDER BY n, keyword) AS signature FROM (
+    SELECT run_id, doc_id, n, max(keyword) AS keyword FROM profiles
+    WHERE run_id IN (SELECT run_id FROM runs_ok) GROUP BY run_id, doc_id, n
+  ) GROUP BY run_id, doc_id
+)
+SELECT run_id, signature, count(*)::BIGINT AS n_docs FROM sig GROUP BY run_id, signature
+"""
+
+COMBINED_ARCHIVE_DOMINANT_REPORT_SQL = f"""{_COUNTS},
+arch_all AS ({PARSE_SAVED_COUNTS_SQL}),
+ok AS (SELECT run_id FROM runs WHERE status = 'succeeded' AND job = 'dominant' AND keyword_set_id = 1),
+arch AS (
+  SELECT doc_id, keyword, n FROM (
+    SELECT *, max(run_id) OVER (PARTITION BY doc_id) AS last FROM arch_all WHERE run_id IN (SELECT run_id FROM ok)
+  ) WHERE run_id = last
+),
+all_ AS (SELECT doc_id, keyword, n, 0 AS a FROM counts UNION ALL SELECT doc_id, keyword, n, 1 FROM arch),
+win AS (SELECT *, row_number() OVER (PARTITION BY a, doc_id ORDER BY n DESC, keyword) AS r FROM all_)
+SELECT keyword, count(*)::BIGINT AS n_docs, sum(a)::BIGINT AS archived_docs FROM win WHERE r = 1 GROUP BY keyword
+"""
+
+EXPORT_COUNTS_TEXT_SQL = f"""
+SELECT doc_id, keyword, doc_id || '/' || keyword || chr(9) || n AS line FROM ({WHOLE_WORD_COUNTS_SQL})
+"""
+
+EXPORT_WINNERS_TEXT_SQL = f"""
+SELECT doc_id, keyword || '-' || n || chr(9) || keyword || '-' || n AS line FROM ({DOMINANT_KEYWORD_SQL})
+"""
+
+EXPORT_PROFILES_TEXT_SQL = f"""{_SUBSTRING}
+SELECT doc_id, doc_id || chr(9) || string_agg(keyword || '-' || n || ',', '' ORDER BY keyword) AS line
+FROM sub GROUP BY doc_id
+"""
+
+EXPORT_HISTOGRAMS_TEXT_SQL = f"""
+SELECT 'winner_histogram' AS stage, keyword || ',' AS label, keyword || ',' || chr(9) || n_docs AS line
+FROM ({DOMINANT_REPORT_SQL})
+UNION ALL
+SELECT 'signature_histogram', array_to_string(signature, ',') || ',',
+       array_to_string(signature, ',') || ',' || chr(9) || n_docs
+FROM ({SAME_RANK_REPORT_SQL})
+"""
+
+COUNTS_UPSERT_SQL = f"""{_COUNTS}
+SELECT counts.doc_id AS path, keyword, n, cur.version FROM counts JOIN cur ON cur.path = counts.doc_id
+"""
+
+DOMINANT_LABEL_AGREEMENT_SQL = f"""
+WITH consensus AS ({TOPIC_LABEL_CONSENSUS_SQL}),
+winners AS ({DOMINANT_KEYWORD_SQL}),
+cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY version DESC) AS rn FROM doc_files
+  ) WHERE rn = 1 AND NOT deleted AND NOT (starts_with(name, '_') OR starts_with(name, '.')) AND dir = root
+)
+SELECT c.topic, count(*)::BIGINT AS docs,
+       sum(CASE WHEN w.keyword = c.topic THEN 1 ELSE 0 END)::BIGINT AS agree,
+       sum(CASE WHEN w.keyword = c.topic THEN 1 ELSE 0 END) / count(*) AS rate
+FROM cur JOIN consensus c USING (file_id)
+LEFT JOIN winners w ON w.doc_id = cur.path
+WHERE c.topic IN ('education', 'politics', 'sports', 'agriculture')
+GROUP BY c.topic
+"""
+
+_PARTS = """
+WITH RECURSIVE kw(i, k) AS (VALUES (1, 'tion'), (2, 'the'), (3, 'ent'), (4, 'ing')),
+tok AS (SELECT {id} AS d, unnest(regexp_split_to_array(lower({text}), '[ \\t\\n\\r\\f]+')) AS t FROM {table}),
+step(d, t, i, hit) AS (
+  SELECT d, t, 1, CAST(NULL AS VARCHAR) FROM tok WHERE regexp_matches(t, 'tion|the|ent|ing')
+  UNION ALL
+  SELECT d, CASE WHEN contains(t, k) THEN regexp_replace(t, k, '') ELSE t END,
+         CASE WHEN contains(t, k) THEN i ELSE i + 1 END, CASE WHEN contains(t, k) THEN k END
+  FROM step JOIN kw USING (i)
+),
+c AS (SELECT d, hit AS keyword, count(*) AS n FROM step WHERE hit IS NOT NULL GROUP BY 1, 2),
+sig AS (
+  SELECT d, list(keyword ORDER BY n, keyword) AS signature
+  FROM (SELECT d, n, max(keyword) AS keyword FROM c GROUP BY d, n) GROUP BY d
+)
+SELECT signature, count(*)::BIGINT AS n_docs FROM sig GROUP BY signature
+"""
+
+DOCUMENTS_SAME_RANK_PARTS_SQL = _PARTS.format(id="doc_id", text="text", table="documents")
+PAGES_SAME_RANK_PARTS_SQL = _PARTS.format(id="page_id", text="html", table="pages")

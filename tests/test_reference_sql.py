@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from lexitally.plans import archive, corpus, reference_sql, shared, topics, versions
+from lexitally.plans import archive, corpus, reference_sql, reports, shared, topics, versions
 
 TABLES = ["doc_files", "doc_lines", "keyword_sets", "runs", "stage_lines", "topic_labels",
           "documents", "pages", "conversations"]
@@ -49,6 +49,22 @@ CASES = [
     (archive.saved_histograms, reference_sql.PARSE_SAVED_HISTOGRAMS_SQL),
     (archive.dominant_resume_from_counts, reference_sql.DOMINANT_RESUME_FROM_COUNTS_SQL),
     (archive.same_rank_resume_from_counts, reference_sql.SAME_RANK_RESUME_FROM_COUNTS_SQL),
+    (corpus.keyword_density, reference_sql.KEYWORD_DENSITY_SQL),
+    (corpus.same_rank_keep_ties_report, reference_sql.SAME_RANK_KEEP_TIES_REPORT_SQL),
+    (corpus.signature_peers, reference_sql.SIGNATURE_PEERS_SQL),
+    (corpus.tie_report, reference_sql.TIE_REPORT_SQL),
+    (versions.version_count_deltas, reference_sql.VERSION_COUNT_DELTAS_SQL),
+    (versions.version_signature_changes, reference_sql.VERSION_SIGNATURE_CHANGES_SQL),
+    (archive.dominant_resume_from_winners, reference_sql.DOMINANT_RESUME_FROM_WINNERS_SQL),
+    (archive.same_rank_resume_from_profiles, reference_sql.SAME_RANK_RESUME_FROM_PROFILES_SQL),
+    (archive.combined_archive_dominant_report, reference_sql.COMBINED_ARCHIVE_DOMINANT_REPORT_SQL),
+    (reports.export_counts_text, reference_sql.EXPORT_COUNTS_TEXT_SQL),
+    (reports.export_winners_text, reference_sql.EXPORT_WINNERS_TEXT_SQL),
+    (reports.export_profiles_text, reference_sql.EXPORT_PROFILES_TEXT_SQL),
+    (reports.export_histograms_text, reference_sql.EXPORT_HISTOGRAMS_TEXT_SQL),
+    (topics.dominant_label_agreement, reference_sql.DOMINANT_LABEL_AGREEMENT_SQL),
+    (shared.documents_same_rank_parts, reference_sql.DOCUMENTS_SAME_RANK_PARTS_SQL),
+    (shared.pages_same_rank_parts, reference_sql.PAGES_SAME_RANK_PARTS_SQL),
 ]
 
 
