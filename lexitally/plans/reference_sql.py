@@ -698,3 +698,115 @@ SELECT signature, count(*)::BIGINT AS n_docs FROM sig GROUP BY signature
 
 DOCUMENTS_SAME_RANK_PARTS_SQL = _PARTS.format(id="doc_id", text="text", table="documents")
 PAGES_SAME_RANK_PARTS_SQL = _PARTS.format(id="page_id", text="html", table="pages")
+
+# Lines with a byte-order mark removed from each file's first line.
+_FIXED_LINES = """
+first AS (SELECT file_id, min(line_no) AS f FROM doc_lines GROUP BY file_id),
+fixed AS (
+  SELECT l.file_id, l.line_no,
+         CASE WHEN l.line_no = first.f AND starts_with(l.text, chr(65279)) THEN substr(l.text, 2) ELSE l.text END AS text
+  FROM lines l JOIN first USING (file_id) WHERE l.text IS NOT NULL
+)"""
+
+CORPUS_SCAN_SQL = f"""
+WITH {_CORPUS},
+{_FIXED_LINES},
+parts AS (
+  SELECT cur.path AS doc_id, fixed.file_id, fixed.line_no, string_split(fixed.text, chr(13)) AS ps
+  FROM fixed JOIN cur USING (file_id)
+),
+numbered AS (SELECT doc_id, file_id, line_no, ps, unnest(generate_series(1, len(ps))) AS i FROM parts)
+SELECT doc_id, file_id, line_no, (i - 1)::INTEGER AS piece, ps[i] AS text
+FROM numbered WHERE NOT (i = len(ps) AND i > 1 AND ps[i] = '')
+"""
+
+WHITESPACE_TOKEN_COUNTS_SQL = f"""
+WITH {_CORPUS},
+{_FIXED_LINES},
+tok AS (
+  SELECT cur.path AS doc_id,
+         unnest(regexp_split_to_array(lower(replace(fixed.text, 'İ', 'i' || chr(775))), '[ \\t\\n\\r\\f]+')) AS token
+  FROM fixed JOIN cur USING (file_id)
+)
+SELECT doc_id, token, count(*)::BIGINT AS n FROM tok WHERE token <> '' GROUP BY doc_id, token
+"""
+
+_VALID_SETS = f"""
+val AS ({KEYWORD_SET_VALIDATION_SQL}),
+modes AS (
+  SELECT set_id, bool_and(mode IN ('word', 'both')) AS w, bool_and(mode IN ('substring', 'both')) AS s
+  FROM keyword_sets GROUP BY set_id
+),
+set_kw AS (
+  SELECT ks.set_id, lower(ks.keyword) AS k,
+         row_number() OVER (PARTITION BY ks.set_id ORDER BY ks.position) AS i, m.w, m.s
+  FROM keyword_sets ks JOIN val USING (set_id) JOIN modes m USING (set_id) WHERE val.valid
+)"""
+
+MULTI_SET_DOMINANT_REPORT_SQL = f"""
+WITH {_CORPUS},
+{_VALID_SETS.strip()},
+c AS (
+  SELECT set_kw.set_id, words.doc_id, set_kw.k AS keyword, count(*) AS n
+  FROM words JOIN set_kw ON words.word = set_kw.k WHERE set_kw.w GROUP BY 1, 2, 3
+)
+SELECT set_id, keyword, count(*)::BIGINT AS n_docs FROM (
+  SELECT *, row_number() OVER (PARTITION BY set_id, doc_id ORDER BY n DESC, keyword) AS r FROM c
+) WHERE r = 1 GROUP BY set_id, keyword
+"""
+
+MULTI_SET_SAME_RANK_REPORT_SQL = f"""
+WITH RECURSIVE {_CORPUS},
+{_VALID_SETS.strip()},
+kw AS (SELECT set_id, i, k FROM set_kw WHERE s),
+tok AS (
+  SELECT row_number() OVER () AS tid, doc_id, t FROM (
+    SELECT cur.path AS doc_id,
+           unnest(regexp_split_to_array(lower(replace(lines.text, 'İ', 'i' || chr(775))), '[ \\t\\n\\r\\f]+')) AS t
+    FROM lines JOIN cur USING (file_id) WHERE lines.text IS NOT NULL
+  )
+),
+start_ AS (SELECT DISTINCT kw.set_id, tok.tid, tok.doc_id, tok.t FROM tok JOIN kw ON contains(tok.t, kw.k)),
+step(set_id, tid, doc_id, t, i, hit) AS (
+  SELECT set_id, tid, doc_id, t, 1, CAST(NULL AS VARCHAR) FROM start_
+  UNION ALL
+  SELECT step.set_id, tid, doc_id,
+         CASE WHEN contains(t, k) THEN regexp_replace(t, k, '') ELSE t END,
+         CASE WHEN contains(t, k) THEN step.i ELSE step.i + 1 END,
+         CASE WHEN contains(t, k) THEN k END
+  FROM step JOIN kw ON kw.set_id = step.set_id AND kw.i = step.i
+),
+c AS (SELECT set_id, doc_id, hit AS keyword, count(*) AS n FROM step WHERE hit IS NOT NULL GROUP BY 1, 2, 3),
+sig AS (
+  SELECT set_id, doc_id, list(keyword ORDER BY n, keyword) AS signature
+  FROM (SELECT set_id, doc_id, n, max(keyword) AS keyword FROM c GROUP BY 1, 2, 3) GROUP BY set_id, doc_id
+)
+SELECT set_id, signature, count(*)::BIGINT AS n_docs FROM sig GROUP BY set_id, signature
+"""
+
+STREAM_KEYWORD_COUNTS_SQL = f"""
+WITH {_VERSIONS},
+vwords AS (
+  SELECT file_id, unnest(string_split(lower(regexp_replace(text, '[^A-Za-z]+', ' ', 'g')), ' ')) AS word
+  FROM vlines WHERE text IS NOT NULL
+)
+SELECT vwords.file_id, vis.path, word AS keyword, count(*)::BIGINT AS n
+FROM vwords JOIN vis USING (file_id)
+WHERE word IN ('education', 'politics', 'sports', 'agriculture') GROUP BY 1, 2, 3
+"""
+
+STREAM_HOURLY_KEYWORD_HITS_SQL = """
+WITH vis AS (
+  SELECT * FROM doc_files
+  WHERE NOT deleted AND NOT (starts_with(name, '_') OR starts_with(name, '.')) AND dir = root
+),
+dl AS (SELECT DISTINCT ON (file_id, line_no) * FROM doc_lines ORDER BY file_id, line_no, ingested_at),
+r AS (SELECT dl.*, date_trunc('hour', vis.modified_at) AS ws FROM dl JOIN vis USING (file_id)),
+ok AS (SELECT * FROM r WHERE epoch(ingested_at) - (epoch(ws) + 3600) <= 6 * 3600),
+w AS (
+  SELECT ws, unnest(string_split(lower(regexp_replace(text, '[^A-Za-z]+', ' ', 'g')), ' ')) AS word
+  FROM ok WHERE text IS NOT NULL
+)
+SELECT ws AS window_start, word AS keyword, count(*)::BIGINT AS hits
+FROM w WHERE word IN ('education', 'politics', 'sports', 'agriculture') GROUP BY 1, 2
+"""

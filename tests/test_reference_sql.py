@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from lexitally.plans import archive, corpus, reference_sql, reports, shared, topics, versions
+from lexitally.plans import archive, corpus, multiset, reference_sql, reports, shared, topics, versions
 
 TABLES = ["doc_files", "doc_lines", "keyword_sets", "runs", "stage_lines", "topic_labels",
           "documents", "pages", "conversations"]
@@ -65,6 +65,10 @@ CASES = [
     (topics.dominant_label_agreement, reference_sql.DOMINANT_LABEL_AGREEMENT_SQL),
     (shared.documents_same_rank_parts, reference_sql.DOCUMENTS_SAME_RANK_PARTS_SQL),
     (shared.pages_same_rank_parts, reference_sql.PAGES_SAME_RANK_PARTS_SQL),
+    (corpus.scan, reference_sql.CORPUS_SCAN_SQL),
+    (corpus.whitespace_token_counts, reference_sql.WHITESPACE_TOKEN_COUNTS_SQL),
+    (multiset.multi_set_dominant_report, reference_sql.MULTI_SET_DOMINANT_REPORT_SQL),
+    (multiset.multi_set_same_rank_report, reference_sql.MULTI_SET_SAME_RANK_REPORT_SQL),
 ]
 
 
