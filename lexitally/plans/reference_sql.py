@@ -810,3 +810,71 @@ w AS (
 SELECT ws AS window_start, word AS keyword, count(*)::BIGINT AS hits
 FROM w WHERE word IN ('education', 'politics', 'sports', 'agriculture') GROUP BY 1, 2
 """
+
+_AFTER_LAST_TAB = "regexp_extract(l, '^.*\\t([^\\t]*)$', 1)"
+_BEFORE_LAST_TAB = "regexp_extract(l, '^(.*)\\t[^\\t]*$', 1)"
+_FIRST = "split_part(l, chr(9), 1)"
+
+STAGE_CONSISTENCY_CHECK_SQL = f"""
+WITH counts AS ({PARSE_SAVED_COUNTS_SQL}),
+hist AS ({PARSE_SAVED_HISTOGRAMS_SQL}),
+{_STAGE.strip().rstrip(',')},
+judged AS (
+  SELECT run_id, stage, part_file, line_no,
+    CASE stage
+      WHEN 'counts' THEN contains(l, chr(9)) AND contains({_BEFORE_LAST_TAB}, '/')
+           AND regexp_extract({_BEFORE_LAST_TAB}, '^.*/([^/]*)$', 1) <> ''
+           AND {_int(_AFTER_LAST_TAB)} IS NOT NULL
+      WHEN 'winners' THEN contains(l, chr(9)) AND contains({_FIRST}, '-')
+           AND {_int(f"substr({_FIRST}, strpos({_FIRST}, '-') + 1)")} IS NOT NULL
+      WHEN 'profiles' THEN contains(l, chr(9)) AND len(list_filter(
+             list_filter(string_split({_AFTER_LAST_TAB}, ','), lambda x: x <> ''),
+             lambda x: NOT (contains(x, '-') AND split_part(x, '-', 1) <> ''
+                            AND {_int("substr(x, strpos(x, '-') + 1)")} IS NOT NULL))) = 0
+      ELSE contains(l, chr(9)) AND {_int(_AFTER_LAST_TAB, low=0)} IS NOT NULL
+    END AS ok
+  FROM st WHERE l <> ''
+),
+present AS (
+  SELECT run_id, bool_or(stage = 'counts') AS c,
+         bool_or(stage IN ('winners', 'profiles')) AS m,
+         bool_or(stage IN ('winner_histogram', 'signature_histogram')) AS h
+  FROM stage_lines GROUP BY run_id
+),
+cd AS (SELECT run_id, count(DISTINCT doc_id) AS docs FROM counts GROUP BY run_id),
+bad AS (SELECT run_id, count(*) AS b FROM judged WHERE NOT ok GROUP BY run_id),
+mid AS (SELECT run_id, count(*) AS m FROM judged WHERE ok AND stage IN ('winners', 'profiles') GROUP BY run_id),
+hd AS (SELECT run_id, sum(n_docs) AS d FROM hist GROUP BY run_id),
+jc AS (SELECT counts.*, runs.job FROM counts JOIN runs USING (run_id)),
+dom AS (
+  SELECT run_id, [keyword] AS signature, count(*) AS n_docs FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, doc_id ORDER BY n DESC, keyword) AS r
+    FROM jc WHERE job = 'dominant'
+  ) WHERE r = 1 GROUP BY run_id, keyword
+),
+rnk AS (
+  SELECT run_id, signature, count(*) AS n_docs FROM (
+    SELECT run_id, doc_id, list(keyword ORDER BY n, keyword) AS signature FROM (
+      SELECT run_id, doc_id, n, max(keyword) AS keyword FROM jc WHERE job = 'same_rank' GROUP BY 1, 2, 3
+    ) GROUP BY run_id, doc_id
+  ) GROUP BY run_id, signature
+),
+recomputed AS (SELECT * FROM dom UNION ALL SELECT * FROM rnk),
+diff AS (
+  SELECT coalesce(a.run_id, b.run_id) AS run_id, count(*) AS n
+  FROM recomputed a FULL OUTER JOIN hist b
+    ON a.run_id = b.run_id AND a.signature = b.signature AND a.n_docs = b.n_docs
+  WHERE a.run_id IS NULL OR b.run_id IS NULL
+  GROUP BY 1
+)
+SELECT runs.run_id,
+  CASE WHEN coalesce(present.c, false) THEN coalesce(cd.docs, 0) END::BIGINT AS counts_docs,
+  coalesce(bad.b, 0)::BIGINT AS bad_lines,
+  mid.m::BIGINT AS middle_lines,
+  hd.d::BIGINT AS histogram_docs,
+  CASE WHEN coalesce(present.c, false) AND coalesce(present.h, false) THEN coalesce(diff.n, 0) = 0 END AS matches,
+  coalesce(present.c AND present.m AND present.h, false) AS complete
+FROM runs
+LEFT JOIN present USING (run_id) LEFT JOIN cd USING (run_id) LEFT JOIN bad USING (run_id)
+LEFT JOIN mid USING (run_id) LEFT JOIN hd USING (run_id) LEFT JOIN diff USING (run_id)
+"""
