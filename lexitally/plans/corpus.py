@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.keywords import DEFAULT_KEYWORDS, keyword_array
 from lexitally.functions.matching import letter_token_count, letter_tokens, whitespace_tokens, word_counts
-from lexitally.operators.counting import corpus_counts
+from lexitally.operators.counting import corpus_counts, file_token_counts
 from lexitally.operators.ranking import (
     dominant_histogram,
     dominant_keyword,
@@ -27,10 +27,8 @@ from lexitally.operators.ranking import (
 )
 from lexitally.sources.store import (
     Store,
-    corpus_lines,
     corpus_scan,
     current_files,
-    distinct_lines,
     redelivery_audit,
     skipped_files,
     spread,
@@ -100,12 +98,7 @@ def consuming_substring_counts(spark: SparkSession, store_dir: str) -> DataFrame
 def letter_token_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     """``doc_id, token, n``: every lower-cased ASCII letter run per document."""
     s = _store(spark, store_dir)
-    lines = distinct_lines(s.lines.select("file_id", "line_no", "text").where(F.col("text").isNotNull()))
-    per_file = (
-        lines.select("file_id", F.explode(letter_tokens("text")).alias("token"))
-        .groupBy("file_id", "token")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    per_file = file_token_counts(s.lines, letter_tokens)
     docs = current_files(s.files).select("file_id", "doc_id")
     return per_file.join(docs, "file_id").select("doc_id", "token", "n")
 
@@ -113,13 +106,7 @@ def letter_token_counts(spark: SparkSession, store_dir: str) -> DataFrame:
 def whitespace_token_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     """``doc_id, token, n``: lower-cased white-space tokens, punctuation kept."""
     s = _store(spark, store_dir)
-    lines = distinct_lines(s.lines.select("file_id", "line_no", "text").where(F.col("text").isNotNull()))
-    lines = strip_first_line_bom(lines)
-    per_file = (
-        lines.select("file_id", F.explode(whitespace_tokens("text")).alias("token"))
-        .groupBy("file_id", "token")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    per_file = file_token_counts(strip_first_line_bom(s.lines), whitespace_tokens)
     docs = current_files(s.files).select("file_id", "doc_id")
     return per_file.join(docs, "file_id").select("doc_id", "token", "n")
 
@@ -402,17 +389,15 @@ def approx_distinct_tokens_per_doc(spark: SparkSession, store_dir: str, rsd: flo
 def approx_top_tokens(spark: SparkSession, store_dir: str, k: int = 100) -> DataFrame:
     """``token, n``: the ``k`` most frequent letter tokens of the corpus.
 
-    Counts are exact (a partial-then-final word count, which absorbs hot
-    tokens map-side), so they satisfy any approximation bound; the top-k is
-    a bounded ``TakeOrderedAndProject``.
+    Counts are exact (per-file token counts over distinct lines, summed over
+    the corpus documents with partial aggregation, which absorbs hot tokens
+    map-side), so they meet any approximation bound; the top-k is a bounded
+    ``TakeOrderedAndProject``.
     """
     s = _store(spark, store_dir)
-    lines = corpus_lines(s.files, s.lines.select("file_id", "line_no", "text"))
-    counts = (
-        lines.select(F.explode(letter_tokens("text")).alias("token"))
-        .groupBy("token")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    docs = current_files(s.files).select("file_id")
+    per_file = file_token_counts(s.lines, letter_tokens).join(docs, "file_id")
+    counts = per_file.groupBy("token").agg(F.sum("n").alias("n"))
     return counts.orderBy(F.desc("n"), F.asc("token")).limit(k)
 
 
