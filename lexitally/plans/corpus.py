@@ -461,3 +461,15 @@ def keyword_profile_clusters(spark: SparkSession, store_dir: str, k: int = 4) ->
     )
     clustered, _ = kmeans_fixed_point(shares, "share", k)
     return clustered.select("doc_id", "cluster", "share", "center")
+
+
+def directory_same_rank_report(spark: SparkSession, store_dir: str) -> DataFrame:
+    """``root, signature, n_docs``: the keyword-ordering report per collection directory.
+
+    Documents belong to the root of their current version; equal names in
+    different roots stay different documents.  Summed over roots, n_docs
+    equals the corpus-wide ordering report.
+    """
+    counts = substring_counts_of(_store(spark, store_dir), extra=("root",))
+    sigs = rank_signature(counts, keys=("root",))
+    return signature_histogram(sigs, keys=("root",))

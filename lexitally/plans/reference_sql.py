@@ -878,3 +878,8 @@ FROM runs
 LEFT JOIN present USING (run_id) LEFT JOIN cd USING (run_id) LEFT JOIN bad USING (run_id)
 LEFT JOIN mid USING (run_id) LEFT JOIN hd USING (run_id) LEFT JOIN diff USING (run_id)
 """
+
+DIRECTORY_SAME_RANK_REPORT_SQL = f"""{_SUBSTRING}
+SELECT cur.root, sig.signature, count(*)::BIGINT AS n_docs
+FROM sig JOIN cur ON cur.path = sig.doc_id GROUP BY cur.root, sig.signature
+"""

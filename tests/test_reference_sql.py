@@ -70,6 +70,7 @@ CASES = [
     (multiset.multi_set_dominant_report, reference_sql.MULTI_SET_DOMINANT_REPORT_SQL),
     (multiset.multi_set_same_rank_report, reference_sql.MULTI_SET_SAME_RANK_REPORT_SQL),
     (archive.stage_consistency_check, reference_sql.STAGE_CONSISTENCY_CHECK_SQL),
+    (corpus.directory_same_rank_report, reference_sql.DIRECTORY_SAME_RANK_REPORT_SQL),
 ]
 
 
