@@ -819,7 +819,7 @@ STAGE_CONSISTENCY_CHECK_SQL = f"""
 WITH counts AS ({PARSE_SAVED_COUNTS_SQL}),
 hist AS ({PARSE_SAVED_HISTOGRAMS_SQL}),
 {_STAGE.strip().rstrip(',')},
-judged AS (
+checked AS (
   SELECT run_id, stage, part_file, line_no,
     CASE stage
       WHEN 'counts' THEN contains(l, chr(9)) AND contains({_BEFORE_LAST_TAB}, '/')
@@ -842,8 +842,8 @@ present AS (
   FROM stage_lines GROUP BY run_id
 ),
 cd AS (SELECT run_id, count(DISTINCT doc_id) AS docs FROM counts GROUP BY run_id),
-bad AS (SELECT run_id, count(*) AS b FROM judged WHERE NOT ok GROUP BY run_id),
-mid AS (SELECT run_id, count(*) AS m FROM judged WHERE ok AND stage IN ('winners', 'profiles') GROUP BY run_id),
+bad AS (SELECT run_id, count(*) AS b FROM checked WHERE NOT ok GROUP BY run_id),
+mid AS (SELECT run_id, count(*) AS m FROM checked WHERE ok AND stage IN ('winners', 'profiles') GROUP BY run_id),
 hd AS (SELECT run_id, sum(n_docs) AS d FROM hist GROUP BY run_id),
 jc AS (SELECT counts.*, runs.job FROM counts JOIN runs USING (run_id)),
 dom AS (
