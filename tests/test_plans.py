@@ -39,3 +39,13 @@ def test_listing_scan_reads_only_rule_columns(spark, base):
     p = plan(corpus.dominant_report(spark, base))
     listing = [line for line in p.splitlines() if "doc_files" in line and "ReadSchema" in line]
     assert listing and all("size_bytes" not in line and "codec" not in line for line in listing)
+
+
+def test_spread_only_touches_small_inputs(spark):
+    from lexitally.sources.store import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    small = spark.range(10).coalesce(1)
+    large = spark.range(1000).repartition(cores * 2)
+    assert spread(small).rdd.getNumPartitions() == cores
+    assert spread(large) is large
