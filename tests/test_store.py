@@ -109,3 +109,10 @@ def test_token_counts_same_on_both_dedup_paths(spark, store):
     shuffled = sorted(tuple(r) for r in file_token_counts(lines, letter_tokens, limit=0).collect())
     assert broadcast == shuffled
     assert (2, "sports", 2) in broadcast  # the re-delivered line counts once
+
+
+def test_ignored_line_counts(spark, store):
+    from lexitally.sources.store import ignored_line_counts, read_table
+
+    row = ignored_line_counts(read_table(spark, store, "doc_files"), read_table(spark, store, "doc_lines")).first()
+    assert (row["null_text"], row["unknown_file"], row["redelivered"]) == (1, 1, 1)
