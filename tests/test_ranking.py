@@ -77,3 +77,21 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = keyword_counts(df, "doc_id", "text", DEFAULT_KEYWORDS, "word")
     b = keyword_counts(df.repartition(7), "doc_id", "text", DEFAULT_KEYWORDS, "word")
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_histograms_sum_to_documents_with_hits(spark):
+    for mode, hist_of in (
+        ("word", lambda c: dominant_histogram(dominant_keyword(c))),
+        ("substring", lambda c: signature_histogram(rank_signature(c))),
+    ):
+        counts = keyword_counts(corpus(spark), "doc_id", "text", DEFAULT_KEYWORDS, mode)
+        docs = counts.select("doc_id").distinct().count()
+        assert sum(r["n_docs"] for r in hist_of(counts).collect()) == docs
+
+
+def test_splitting_lines_keeps_word_counts(spark):
+    whole = [(d, t) for d, t in ROWS if t is not None]
+    split = [(d, piece) for d, t in whole for piece in t.split(" ")]
+    a = keyword_counts(spark.createDataFrame(whole, "doc_id string, text string"), "doc_id", "text", DEFAULT_KEYWORDS)
+    b = keyword_counts(spark.createDataFrame(split, "doc_id string, text string"), "doc_id", "text", DEFAULT_KEYWORDS)
+    assert sorted(a.collect()) == sorted(b.collect())
