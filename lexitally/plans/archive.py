@@ -31,15 +31,6 @@ from lexitally.sources.stage_text import (
 )
 from lexitally.sources.store import Store
 
-STAGE_LEVEL = {
-    "counts": 1,
-    "winners": 2,
-    "profiles": 2,
-    "winner_histogram": 3,
-    "signature_histogram": 3,
-}
-
-
 def stages_saved(stage_lines: DataFrame) -> DataFrame:
     """``run_id, has_counts, has_middle, has_histogram, has_winners, ...`` per run with any line."""
     s = F.col("stage")

@@ -11,12 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexitally.functions.keywords import (
-    DEFAULT_KEYWORDS,
-    SUBSTRING_MODES,
-    WORD_MODES,
-    validate_keyword_sets,
-)
+from lexitally.functions.keywords import DEFAULT_KEYWORDS, validate_keyword_sets
 from lexitally.operators.counting import version_counts
 from lexitally.operators.ranking import rank_signature
 from lexitally.sources.store import Store, out_of_order_versions, visible_versions

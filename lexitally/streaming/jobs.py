@@ -34,7 +34,6 @@ from lexitally.sources.store import DOC_FILES_SCHEMA, DOC_LINES_SCHEMA, is_visib
 from lexitally.streaming.snapshots import read_snapshot, upsert, write_snapshot
 
 VERSIONS_SCHEMA = "path string, version int, file_id bigint, visible boolean"
-COUNTS_SCHEMA = "path string, keyword string, n bigint, version int"
 
 
 def version_file_counts(lines: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
