@@ -232,3 +232,50 @@ def read_text_stage(spark: SparkSession, path: str, stage: str, run_id: int = 0)
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )
+
+
+STAGE_KINDS = ("counts", "winners", "winner_histogram", "profiles", "signature_histogram")
+
+
+def write_stage(df: DataFrame, path: str, kind: str, single_file: bool = False) -> None:
+    """Save typed rows as the text of one stage.
+
+    ``counts`` takes ``doc_id, keyword, n``; ``winners`` ``doc_id, keyword,
+    n``; ``profiles`` ``doc_id, profile``; ``winner_histogram`` ``keyword,
+    n_docs`` and ``signature_histogram`` ``signature, n_docs``.  Lines are
+    sorted by key within each file, and an existing location is refused.
+    """
+    if kind == "counts":
+        write_lines(counts_lines(df), path, ["doc_id", "keyword"], single_file)
+    elif kind == "winners":
+        write_lines(winner_lines(df), path, "doc_id", single_file)
+    elif kind == "profiles":
+        write_lines(profile_lines(df), path, "doc_id", single_file)
+    elif kind == "winner_histogram":
+        lines = df.select("keyword", F.concat("keyword", F.lit("\t"), F.col("n_docs").cast("string")).alias("line"))
+        write_lines(lines, path, "keyword", single_file)
+    elif kind == "signature_histogram":
+        write_lines(histogram_lines(df, kind), path, "label", single_file)
+    else:
+        raise ValueError(f"unknown stage {kind!r}; expected one of {STAGE_KINDS}")
+
+
+def read_stage(spark: SparkSession, path: str, kind: str) -> Parsed:
+    """Load saved stage text as typed rows plus the quarantined bad lines.
+
+    ``counts`` and ``profiles`` give ``run_id, doc_id, keyword, n``;
+    ``winners`` ``run_id, part_file, line_no, keyword, n``; the histograms
+    ``run_id, stage, signature, n_docs`` (``run_id`` is 0 for a single
+    saved location).
+    """
+    rows = read_text_stage(spark, path, kind)
+    parsers = {
+        "counts": parse_counts,
+        "winners": parse_winners,
+        "profiles": parse_profiles,
+        "winner_histogram": parse_histograms,
+        "signature_histogram": parse_histograms,
+    }
+    if kind not in parsers:
+        raise ValueError(f"unknown stage {kind!r}; expected one of {STAGE_KINDS}")
+    return parsers[kind](rows)

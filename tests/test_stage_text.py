@@ -4,6 +4,7 @@ import pytest
 
 from lexitally.functions.keywords import DEFAULT_KEYWORDS
 from lexitally.operators.counting import keyword_counts
+from lexitally.operators.ranking import signature_histogram
 from lexitally.plans.reports import dominant_report_job, same_rank_report_job
 from lexitally.sources.stage_text import parse_counts, parse_histograms, parse_profiles, parse_winners
 
@@ -106,3 +107,38 @@ def test_text_directory_reader(spark, tmp_path):
     assert set(by_doc) == {"bom", "g.gz", "bad"}
     counts = keyword_counts(read_corpus(spark, str(tmp_path)), "doc_id", "text", DEFAULT_KEYWORDS, "substring")
     assert {r["keyword"] for r in counts.collect()} == {"sports"}
+
+
+def test_write_and_read_every_stage(spark, scratch):
+    from lexitally.operators.ranking import dominant_histogram, dominant_keyword, keyword_profile, rank_signature
+    from lexitally.sources.stage_text import read_stage, write_stage
+
+    # Made-up documents with spaces and '+' in their names.
+    df = spark.createDataFrame(
+        [("/in/New York", "sports sports education"), ("/in/a+b", "politics"), ("/in/c", "sportsports education")],
+        "doc_id string, text string",
+    )
+    words = keyword_counts(df, "doc_id", "text", DEFAULT_KEYWORDS)
+    subs = keyword_counts(df, "doc_id", "text", DEFAULT_KEYWORDS, "substring")
+    dom = dominant_keyword(words)
+    stages = {
+        "counts": words,
+        "winners": dom,
+        "profiles": keyword_profile(subs),
+        "winner_histogram": dominant_histogram(dom),
+        "signature_histogram": signature_histogram(rank_signature(subs)),
+    }
+    for kind, rows in stages.items():
+        write_stage(rows, f"{scratch}/{kind}", kind)
+        back = read_stage(spark, f"{scratch}/{kind}", kind)
+        assert back.bad.count() == 0, kind
+    got = sorted(tuple(r)[1:] for r in read_stage(spark, f"{scratch}/counts", "counts").good.collect())
+    assert got == sorted(tuple(r) for r in words.collect())
+    prof = sorted(tuple(r)[1:] for r in read_stage(spark, f"{scratch}/profiles", "profiles").good.collect())
+    assert prof == sorted(tuple(r) for r in subs.collect())
+    w = sorted((r["keyword"], r["n"]) for r in read_stage(spark, f"{scratch}/winners", "winners").good.collect())
+    assert w == sorted((r["keyword"], r["n"]) for r in dom.collect())
+    h = {r["signature"][0]: r["n_docs"] for r in read_stage(spark, f"{scratch}/winner_histogram", "winner_histogram").good.collect()}
+    assert h == {r["keyword"]: r["n_docs"] for r in dominant_histogram(dom).collect()}
+    with pytest.raises(Exception):
+        write_stage(words, f"{scratch}/counts", "counts")
