@@ -95,3 +95,21 @@ def test_splitting_lines_keeps_word_counts(spark):
     a = keyword_counts(spark.createDataFrame(whole, "doc_id string, text string"), "doc_id", "text", DEFAULT_KEYWORDS)
     b = keyword_counts(spark.createDataFrame(split, "doc_id string, text string"), "doc_id", "text", DEFAULT_KEYWORDS)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_token_operators_compose_to_the_fused_counts(spark):
+    from lexitally.operators.tokens import (
+        match_substrings,
+        match_words,
+        sum_hits,
+        tokenize_letters,
+        tokenize_whitespace,
+    )
+
+    df = corpus(spark)
+    words = sum_hits(match_words(tokenize_letters(df), DEFAULT_KEYWORDS))
+    subs = sum_hits(match_substrings(tokenize_whitespace(df), DEFAULT_KEYWORDS))
+    assert sorted(words.collect()) == sorted(keyword_counts(df, "doc_id", "text", DEFAULT_KEYWORDS).collect())
+    assert sorted(subs.collect()) == sorted(
+        keyword_counts(df, "doc_id", "text", DEFAULT_KEYWORDS, "substring").collect()
+    )
