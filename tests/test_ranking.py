@@ -113,3 +113,18 @@ def test_token_operators_compose_to_the_fused_counts(spark):
     assert sorted(subs.collect()) == sorted(
         keyword_counts(df, "doc_id", "text", DEFAULT_KEYWORDS, "substring").collect()
     )
+
+
+def test_report_operators_on_the_small_corpus(spark):
+    from lexitally.operators.reports import dominant_report, same_rank_report
+
+    df = corpus(spark)
+    assert {r["keyword"]: r["n_docs"] for r in dominant_report(df).collect()} == {
+        "education": 2, "politics": 1, "sports": 1,
+    }
+    assert {tuple(r["signature"]): r["n_docs"] for r in same_rank_report(df).collect()} == {
+        ("agriculture", "politics", "sports"): 1,
+        ("politics", "education"): 1,
+        ("sports",): 1,
+        ("sports", "education"): 2,
+    }
