@@ -49,3 +49,14 @@ def test_spread_only_touches_small_inputs(spark):
     large = spark.range(1000).repartition(cores * 2)
     assert spread(small).rdd.getNumPartitions() == cores
     assert spread(large) is large
+
+
+def test_plain_table_report_needs_three_shuffles(spark):
+    from lexitally.operators.reports import dominant_report
+
+    # Made-up rows; enough partitions that no spreading is added.
+    cores = spark.sparkContext.defaultParallelism
+    df = spark.createDataFrame([(i % 7, "sports education sports") for i in range(64)], "doc_id long, text string")
+    p = plan(dominant_report(df.repartition(cores * 2)))
+    shuffles = p.count("Exchange hashpartitioning")
+    assert shuffles <= 3 and "Python" not in p
