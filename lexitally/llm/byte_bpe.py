@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -85,7 +84,11 @@ class ByteBpe:
         self._table = PairTable(ranks)
         self._pieces = PieceSplitter()
         self._bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self._tokens = {rank: token for token, rank in ranks.items()}
+        self._tokens = np.full(max(ranks.values()) + 1, None, object)
+        self._tokens[[*ranks.values()]] = [*ranks]
+        every = np.arange(256)
+        left, right = self._bytes[every.repeat(256)], self._bytes[np.tile(every, 256)]
+        self._byte_pairs = self._table.rank(left, right).reshape(256, 256)
         self._known: dict[str, bytes] = {}  # a piece's ids as int32 bytes
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -121,12 +124,14 @@ class ByteBpe:
         return out
 
     def _merge_matrix(self, rows: list[int], width: int, pieces: list[bytes], out: list) -> None:
-        flat = np.frombuffer(b"".join(pieces[i].ljust(width, b"\0") for i in rows), np.uint8)
-        ids = self._bytes[flat].reshape(len(rows), width)
+        flat = np.frombuffer(b"".join([pieces[i].ljust(width, b"\0") for i in rows]), np.uint8)
+        flat = flat.reshape(len(rows), width)
+        ids = self._bytes[flat]
         sizes = np.array([len(pieces[i]) for i in rows])
         ids[np.arange(width) >= sizes[:, None]] = PAD
         where = np.array(rows)
-        ranks = self._table.rank(ids[:, :-1].ravel(), ids[:, 1:].ravel()).reshape(len(rows), -1)
+        ranks = self._byte_pairs[flat[:, :-1], flat[:, 1:]]
+        ranks[np.arange(1, width) >= sizes[:, None]] = NO_RANK
         while len(where):
             every = np.arange(len(where))
             best = ranks.argmin(axis=1)  # the first of equals: the leftmost
@@ -178,8 +183,8 @@ class ByteBpe:
                     heapq.heappush(heap, (new, j))
         return np.array([x for x in ids if x >= 0], np.int32).tobytes()
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self._tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(self._tokens[ids].tolist())
 
 
 @lru_cache(maxsize=2)
@@ -212,9 +217,12 @@ class BpeColumns:
         @F.arrow_udf("binary")
         def decode(ids: pa.Array) -> pa.Array:
             bpe = _bpe(shared.value)
-            return pa.array([None if x is None else bpe.decode(x) for x in (row.as_py() for row in ids)], pa.binary())
+            rows = (bpe.decode(row.values.to_numpy()) if row.is_valid else None for row in ids)
+            return pa.array(rows, pa.binary())
 
-        self._encode, self._decode = encode, decode
+        # So marked, ids that several columns use are worked out once; else Spark
+        # would run the encoder again within each call of the decoder.
+        self._encode, self._decode = encode.asNondeterministic(), decode
 
     def encode(self, text: Column) -> Column:
         return self._encode(text)
