@@ -10,19 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.llm.common import PieceSplitter
+from lexitally.llm.common import PieceSplitter, byte_letters
 
 #: Merged pieces that a worker remembers before it starts afresh.
 REMEMBERED = 200_000
 
 
-def byte_letters() -> dict[int, str]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in own]
-    return {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(others)}
-
-
 def whole_tokens(tokenizer_json: str) -> frozenset[str]:
     """Vocabulary strings proven to encode alone as exactly one token.
 

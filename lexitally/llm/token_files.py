@@ -13,7 +13,9 @@ A written folder holds two Parquet tables:
 from __future__ import annotations
 
 import hashlib
-import os
+import json
+import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,10 +25,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexitally.llm.common import LETTERS, NUMBERS, SPACES, byte_letters
+
 #: Texts from which the shared dictionary is trained; they only steer compression.
 DICTIONARY_TEXTS, DICTIONARY_BYTES = 1_000, 64 * 1024
 SHARD_BYTES = 1024 * 1024
-#: Words that a worker remembers before it starts afresh.
+#: Pieces that a worker remembers before it starts afresh.
 REMEMBERED = 300_000
 
 SHARD_SCHEMA = (
@@ -36,34 +40,49 @@ SHARD_SCHEMA = (
 )
 
 
+#: How the tokenizer cuts lower-cased text, for characters below U+0250.
+WORD_PATTERN = rf"'(?:s|t|re|ve|m|ll|d)|[{LETTERS}]+|[{NUMBERS}]|[^{SPACES}{LETTERS}{NUMBERS}]+"
+
+
 class WordEncoder:
-    """Serialises texts to little-endian ids with a tokenizer that drops white space.
+    """Serialises texts to little-endian ids with a lower-casing word tokenizer.
 
-    No token of such a tokenizer crosses a space, so the library encodes every
-    distinct word once and a text is the concatenation of its words' ids.
+    Its pieces never cross white space, and Latin texts need no normalisation but
+    lower case.  So those are cut here and the library's model merges every distinct
+    piece once; the library encodes all other texts, and special strings, whole.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         largest = max(self._tokenizer.get_vocab_size(with_added_tokens=True) - 1, end_id)
         self.dtype = np.dtype("<u2" if largest < 2**16 else "<u4")
         self._end = np.array([end_id], self.dtype).tobytes()
-        self._known: dict[str, bytes] = {"": b""}
+        self._model, self._letters = self._tokenizer.model, byte_letters()
+        special = [re.escape(t["content"]) for t in json.loads(tokenizer_json)["added_tokens"]]
+        self._whole = re.compile("|".join(["[\u0250-\U0010ffff]", *special])).search
+        self._cut = re.compile(WORD_PATTERN).findall
+        self._known: dict[str, bytes] = {}
+
+    def _encode_whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+
+    def _encode_piece(self, piece: str) -> bytes:
+        spelled = piece if piece.isalpha() and piece.isascii() else piece.encode().decode("latin-1").translate(self._letters)
+        return array(self.dtype.char, [token.id for token in self._model.tokenize(spelled)]).tobytes()
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
-        cut = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        cut = [None if self._whole(text) else self._cut(text.lower()) for text in (t or "" for t in texts)]
         if len(self._known) > REMEMBERED:
-            self._known = {"": b""}
-        new = [*(set().union(*cut) - self._known.keys())]
-        for word, encoded in zip(
-            new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True
-        ):
-            self._known[word] = np.array(encoded.ids, self.dtype).tobytes()
+            self._known.clear()
+        for piece in set().union(*filter(None, cut)) - self._known.keys():
+            self._known[piece] = self._encode_piece(piece)
         known = self._known.__getitem__
-        return [b"".join(map(known, words)) + self._end for words in cut]
+        return [
+            (self._encode_whole(text) if pieces is None else b"".join(map(known, pieces))) + self._end
+            for text, pieces in zip(texts, cut, strict=True)
+        ]
 
 
 def _shard_writer(
