@@ -118,8 +118,12 @@ def drop_near_duplicates(
         "fingerprinted",
     )
     order = F.struct(F.col(f"doc.`{id_col}`").isNull(), F.col(f"doc.`{id_col}`"), F.col("row"))
-    groups = stored(numbered.groupBy("fingerprint").agg(F.min(order).alias("first")), "fingerprint-groups")
-    roots = group_fingerprints(groups.select("fingerprint"), max_bits)
-    kept = roots.join(groups, "fingerprint").groupBy("root").agg(F.min("first").alias("first"))
-    rows = stored(kept.select(F.col("first.row").alias("row")), "kept-rows")
-    return numbered.join(rows, "row", "left_semi").select("doc.*")
+    groups = numbered.groupBy("fingerprint").agg(F.min(order).alias("first"), F.count("*").alias("n"))
+    groups = stored(groups, "fingerprint-groups")
+    roots = stored(group_fingerprints(groups.select("fingerprint"), max_bits), "fingerprint-roots")
+    whole = roots.join(groups, "fingerprint").groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("n"))
+    copied = stored(whole.where("n > 1").select("root", F.col("first.row").alias("kept")), "copied-groups")
+    firsts = stored(roots.join(copied, "root").select("fingerprint", "kept"), "kept-rows")
+    # The rows that go are far fewer than those that stay, so the texts need no shuffle for longer.
+    copies = stored(numbered.select("row", "fingerprint").join(firsts, "fingerprint").where("row != kept").select("row"), "copies")
+    return numbered.join(copies, "row", "left_anti").select("doc.*")
