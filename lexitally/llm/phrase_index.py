@@ -142,7 +142,7 @@ def find_leaks(
     return index.lengths().join(leaks, "row", "left").select(
         "row", "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-    )
+    )
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, size: int = 10, item_col: str = "item_id", text_col: str = "text") -> DataFrame:

@@ -101,7 +101,7 @@ def _shard_writer(
                 "part": part, "shard": shard, "dictionary_hash": hashlib.sha256(dictionary).hexdigest(),
                 "n_tokens": tokens, "first_doc": min(ids, default=None), "last_doc": max(ids, default=None),
                 "index": index, "data": bytes(data),
-            }
+            }
             return pa.RecordBatch.from_pylist([row], SHARD_ARROW)
 
         for batch in batches:
@@ -128,7 +128,7 @@ SHARD_ARROW = pa.schema(
         ("n_tokens", pa.int64()), ("first_doc", pa.int64()), ("last_doc", pa.int64()),
         ("index", pa.list_(_ENTRY)), ("data", pa.binary()),
     ]
-)
+)
 
 
 def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int, text_col: str) -> bytes:

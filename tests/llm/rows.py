@@ -13,7 +13,7 @@ def prose(seed: int, n: int) -> str:
 
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "A", ".", "a b", "́x ͅ \x1c\x85\xa0y", "x" * 3000, "ab" * 2500, " " * 2000 + "end",
-             "<|endoftext|>", "a<|endoftext|> b <|startoftext|>", "ᲊ Ꟛ ՘ \U00011de0 12", "İ ß ſ K", "é é"]
+             "<|endoftext|>", "a<|endoftext|> b <|startoftext|>", "ᲊ Ꟛ ՘ \U00011de0 12", "İ ß ſ K", "é é"]
 
 
 def documents(spark, texts=None):
