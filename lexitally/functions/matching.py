@@ -1,8 +1,8 @@
 """Tokenizers and keyword matchers as Spark column expressions.
 
-Everything here is a built-in expression (regular expressions and
-higher-order array functions), so it runs inside the JVM next to the scan
-and never ships text to Python.
+Matching is built-in expressions (regular expressions and higher-order array
+functions), so it runs inside the JVM next to the scan.  Only the few lines whose
+substring hits depend on the order of deletions go to Python.
 
 Two matching modes exist and they deliberately disagree:
 
@@ -24,8 +24,9 @@ per token just to be filtered away again.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,90 +99,9 @@ def word_counts(text: Column | str, keywords: Sequence[str]) -> Column:
     return F.when(_as_col(text).isNull(), zeros).otherwise(counts)
 
 
-def consume(token: Column, keyword: Column, finish=None) -> Column:
-    """Delete the leftmost ``keyword`` in ``token`` while there is one.
-
-    Returns ``struct<s: string, n: bigint, ...>``: ``s`` is what remains and
-    ``n`` the number of deletions.  After a deletion at position ``p`` the
-    next leftmost occurrence cannot start before ``p - len + 1`` (the prefix
-    before ``p`` held none), so each search resumes there instead of at the
-    start.  A token of length ``m`` allows at most ``m / len`` deletions,
-    which bounds the fold; once nothing is found the remaining steps are
-    no-ops.  ``finish`` post-processes the final state.
-    """
-    length = F.length(keyword)
-    steps = F.sequence(F.lit(0), F.floor(F.length(token) / length).cast("int"))
-    init = F.struct(
-        token.alias("s"),
-        F.lit(0).cast("bigint").alias("n"),
-        F.call_function("locate", keyword, token, F.lit(1)).alias("p"),
-    )
-
-    def step(acc, _):
-        rest = F.overlay(acc["s"], F.lit(""), acc["p"], length)
-        resume = F.greatest(F.lit(1), acc["p"] - length + 1)
-        return F.when(acc["p"] == 0, acc).otherwise(
-            F.struct(
-                rest.alias("s"),
-                (acc["n"] + 1).alias("n"),
-                F.call_function("locate", keyword, rest, resume).alias("p"),
-            )
-        )
-
-    if finish is None:
-        return F.aggregate(steps, init, step)
-    return F.aggregate(steps, init, step, finish)
-
-
-def bordered(keyword: Column) -> Column:
-    """True when a proper non-empty prefix of ``keyword`` is also its suffix."""
-    length = F.length(keyword)
-    return F.exists(
-        F.sequence(F.lit(1), F.greatest(length - 1, F.lit(1))),
-        lambda j: (j < length) & (F.substring(keyword, 1, j) == F.substring(keyword, length - j + 1, j)),
-    )
-
-
-def consume_fast(s: Column, keyword: Column) -> Column:
-    """``struct<s, n>`` of deleting ``keyword`` from ``s`` leftmost-first until none is left.
-
-    Fast path, exact under a proven condition: one replace-all pass removes
-    the ``m`` leftmost non-overlapping occurrences.  Reading leftmost
-    deletion as a stack (push characters, pop the keyword whenever the
-    stack ends with it), the stack pops early only if the keyword appears
-    in the replaced string, or if it is *bordered* (ends with its own
-    prefix) and two occurrences are separated by fewer than ``len - 1``
-    characters.  Otherwise the replace-all result and ``m`` are exactly
-    what deletion one by one gives; in the remaining cases the exact fold
-    of ``consume`` runs.  Both checks are single linear passes, so long
-    tokens with many matches no longer pay a quadratic fold.
-    """
-    length = F.length(keyword)
-    rest = F.replace(s, keyword, F.lit(""))
-    m = ((F.length(s) - F.length(rest)) / length).cast("bigint")
-    pieces = F.split(s, F.concat(F.lit("\\Q"), keyword, F.lit("\\E")), -1)
-    close = F.filter(
-        pieces, lambda p, i: (i > 0) & (i < F.size(pieces) - 1) & (F.length(p) < length - 1)
-    )
-    exact = (F.instr(rest, keyword) == 0) & (~bordered(keyword) | (F.size(close) == 0))
-    slow = consume(s, keyword)
-    return F.when(
-        exact, F.struct(rest.alias("s"), m.alias("n"))
-    ).otherwise(F.struct(slow["s"].alias("s"), slow["n"].alias("n")))
-
-
-def consuming_token_counts(token: Column, keywords: Column) -> Column:
-    """Consuming hits of each keyword, in list order, in one lower-cased token.
-
-    ``array<bigint>`` aligned with ``keywords``.
-    """
-    init = F.struct(token.alias("s"), F.array().cast("array<bigint>").alias("c"))
-
-    def per_keyword(acc, k):
-        r = consume_fast(acc["s"], k)
-        return F.struct(r["s"].alias("s"), F.concat(acc["c"], F.array(r["n"])).alias("c"))
-
-    return F.aggregate(keywords, init, per_keyword, lambda acc: acc["c"])
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), lambda v: use(v))[0]
 
 
 def _is_bordered(k: str) -> bool:
@@ -233,33 +153,48 @@ def consume_counts(token: str, keywords: Sequence[str]) -> list[int]:
     return out
 
 
-def substring_counts_col(text: Column | str, keywords: Column, n_keywords: int) -> Column:
-    """Consuming substring hits of each keyword in ``text``: ``array<bigint>``.
+def quick_substring_counts(lowered: Column, keywords: Sequence[str]) -> Column:
+    """``struct<n: array<bigint>, exact: boolean>``: hits by replacing each keyword in the whole line.
 
-    Only tokens that contain some keyword enter the fold; deletion can only
-    splice a new match out of an existing one, so skipping the others is
-    exact.  Rows whose lower-cased text contains no keyword skip the split.
+    Keywords hold no white space, so no match crosses two tokens.  Replacing all
+    occurrences at once equals deleting them one by one unless the keyword still
+    occurs afterwards, or it ends with its own prefix and two occurrences stand so
+    close that what lies between could complete a match; ``exact`` is false then.
     """
-    lowered = F.lower(_as_col(text))
-    zeros = F.array_repeat(F.lit(0).cast("bigint"), n_keywords)
-    any_kw = F.exists(keywords, lambda k: F.instr(lowered, k) > 0)
-    tokens = F.filter(
-        F.split(lowered, WHITESPACE_SPLIT, -1),
-        lambda t: F.exists(keywords, lambda k: F.instr(t, k) > 0),
-    )
-    summed = F.aggregate(
-        tokens,
-        zeros,
-        lambda acc, t: F.zip_with(acc, consuming_token_counts(t, keywords), lambda a, b: a + b),
-    )
-    return F.when(lowered.isNotNull() & any_kw, summed).otherwise(zeros)
 
+    def step(line: Column, left: Sequence[str], counts: list[Column], exact: Column) -> Column:
+        if not left:
+            return F.struct(F.array(*counts).alias("n"), exact.alias("exact"))
+        k = left[0]
 
-def substring_counts(text: Column | str, keywords: Sequence[str]) -> Column:
-    """Consuming substring hits for a fixed keyword list (see module doc)."""
-    from lexitally.functions.keywords import keyword_array
+        def after(rest: Column) -> Column:
+            n = ((F.length(line) - F.length(rest)) / len(k)).cast("bigint")
+            sure = ~rest.contains(k)
+            if _is_bordered(k):
+                sure &= ~line.rlike(f"(?s){_java_quote(k)}.{{0,{len(k) - 2}}}{_java_quote(k)}")
+            return step(rest, left[1:], [*counts, n], exact & sure)
+
+        return bound(F.replace(line, F.lit(k), F.lit("")), after)
 
-    return substring_counts_col(text, keyword_array(keywords), len(keywords))
+    return step(lowered, list(keywords), [], F.lit(True))
+
+
+def token_by_token(lowered: Column, keyword_lists: Sequence[Sequence[str]]) -> Column:
+    """Hits of each list's keywords in Arrow batches, one deletion after the other; null stays null."""
+    lists = [list(ks) for ks in keyword_lists]
+    every = sorted({k for ks in lists for k in ks})
+
+    def count(line: str | None) -> list[list[int]] | None:
+        if line is None:
+            return None
+        tokens = [t for t in re.split("[ \t\n\r\f]+", line) if any(k in t for k in every)]
+        return [[sum(n) for n in zip(*(consume_counts(t, ks) for t in tokens), strict=True)] for ks in lists]
+
+    @F.arrow_udf("array<array<bigint>>")
+    def counts(lines: pa.Array) -> pa.Array:
+        return pa.array([count(line.as_py()) for line in lines], pa.list_(pa.list_(pa.int64())))
+
+    return counts(lowered)
 
 
 def strip_bom(text: Column) -> Column:
@@ -293,61 +228,18 @@ def substring_hits(df: DataFrame, keys: Sequence[str], text: str, keyword_lists:
     """Consuming substring hits per row, for one or more keyword lists.
 
     Returns ``keys..., list, k, n``: for list number ``list`` (0-based) and
-    its keyword number ``k``, ``n >= 1`` hits in the row.  Text is
-    lower-cased in the JVM (so case folding is Java's, e.g. a dotted
-    capital I becomes ``i`` plus a combining dot) and rows that contain no
-    keyword of any list are dropped there; only the remaining rows are
-    tokenized and matched, in Arrow batches, by ``consume_one``.  The lists
-    are a small job parameter shipped with the task.
+    its keyword number ``k``, ``n >= 1`` hits in the row.  Text is lower-cased,
+    filtered and counted in the JVM; only lines for which that is not exact
+    reach Python, the others go there as null.
     """
-    from pyspark.sql import types as T
-
     from lexitally.functions.keywords import keyword_array
 
     lists = [list(ks) for ks in keyword_lists]
-    every = sorted({k for ks in lists for k in ks})
-    lowered = df.select(*keys, F.lower(F.col(text)).alias("_t")).where(
-        F.exists(keyword_array(every), lambda k: F.instr(F.col("_t"), k) > 0)
-    )
-    key_fields = [f for f in df.schema.fields if f.name in keys]
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in key_fields]
-        + [
-            T.StructField("list", T.IntegerType(), False),
-            T.StructField("k", T.IntegerType(), False),
-            T.StructField("n", T.LongType(), False),
-        ]
-    )
-    borders = {k: _is_bordered(k) for k in every}
-    names = list(keys)
-
-    def run(batches):
-        import pandas as pd
-
-        splitter = re.compile("[ \t\n\r\f]+")
-        for pdf in batches:
-            out = {c: [] for c in names}
-            out_list, out_k, out_n = [], [], []
-            key_cols = [pdf[c].tolist() for c in names]
-            for row, t in enumerate(pdf["_t"].tolist()):
-                tokens = [tok for tok in splitter.split(t) if any(k in tok for k in every)]
-                for li, ks in enumerate(lists):
-                    counts = [0] * len(ks)
-                    for tok in tokens:
-                        for i, k in enumerate(ks):
-                            tok, n = consume_one(tok, k, borders[k])
-                            counts[i] += n
-                    for i, n in enumerate(counts):
-                        if n:
-                            for c, col in zip(names, key_cols):
-                                out[c].append(col[row])
-                            out_list.append(li)
-                            out_k.append(i)
-                            out_n.append(n)
-            frame = pd.DataFrame(out)
-            frame["list"] = pd.Series(out_list, dtype="int32")
-            frame["k"] = pd.Series(out_k, dtype="int32")
-            frame["n"] = pd.Series(out_n, dtype="int64")
-            yield frame
-
-    return lowered.mapInPandas(run, schema)
+    every = keyword_array(sorted({k for ks in lists for k in ks}))
+    lowered = df.select(*keys, F.lower(F.col(text)).alias("_t"))
+    hit = lowered.where(F.exists(every, lambda k: F.instr(F.col("_t"), k) > 0))
+    quick = hit.select("*", F.array(*[quick_substring_counts(F.col("_t"), ks) for ks in lists]).alias("_quick"))
+    odd = quick.select(*keys, "_quick", F.when(F.exists("_quick", lambda q: ~q["exact"]), F.col("_t")).alias("_odd"))
+    slow = odd.select(*keys, "_quick", token_by_token(F.col("_odd"), lists).alias("_slow"))
+    counts = slow.select(*keys, F.posexplode(F.coalesce("_slow", F.col("_quick")["n"])).alias("list", "_n"))
+    return counts.select(*keys, "list", F.posexplode("_n").alias("k", "n")).where(F.col("n") > 0)

@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Centers that move no further than this have settled.
+TOLERANCE = 1e-9
+
 
 def _nearest(vec: Column, centers: list[list[float]]) -> Column:
     """``(distance², cluster)`` of the nearest center; ties go to the lowest id."""
@@ -29,7 +32,7 @@ def _nearest(vec: Column, centers: list[list[float]]) -> Column:
 
 
 def kmeans_fixed_point(
-    points: DataFrame, vec: str, k: int, seed: int = 7, max_iter: int = 200
+    points: DataFrame, vec: str, k: int, seed: int = 7
 ) -> tuple[DataFrame, list[list[float]]]:
     """Assign every row of ``points`` to one of ``k`` clusters.
 
@@ -48,8 +51,7 @@ def kmeans_fixed_point(
     dims = len(pts.select(vec).first()[0])
     model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="_v").fit(pts.select(array_to_vector(vec).alias("_v")))
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    previous = None
-    for _ in range(max_iter):
+    while True:
         near = _nearest(F.col(vec), centers)
         assigned = pts.withColumn("_n", near)
         stats = (
@@ -61,13 +63,13 @@ def kmeans_fixed_point(
         for r in stats:
             new[r["cluster"]] = [float(r[f"m{i}"]) for i in range(dims)]
         empty = sorted(set(range(k)) - {r["cluster"] for r in stats})
-        for j in empty:
-            far = assigned.orderBy(F.desc("_n.d")).select(vec).first()
-            new[j] = [float(x) for x in far[0]]
-        if previous is not None and new == previous and not empty:
-            centers = new
+        far = assigned.orderBy(F.desc("_n.d")).select(vec, "_n.d").first() if empty else None
+        if far and far["d"] > 0:  # else fewer distinct points than clusters: some stay empty
+            new[empty[0]] = [float(x) for x in far[0]]
+        moved = max(abs(a - b) for old, now in zip(centers, new) for a, b in zip(old, now))
+        centers = new
+        if moved <= TOLERANCE:
             break
-        previous, centers = centers, new
     near = _nearest(F.col(vec), centers)
     center_col = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centers])
     out = pts.withColumn("cluster", near["cluster"].cast("int")).withColumn(

@@ -15,7 +15,7 @@ partial aggregation has already folded its lines into four rows per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,52 +111,12 @@ def version_counts(
     return name_keywords(counted, keywords).select("file_id", "path", "version", "keyword", "n")
 
 
-# Re-delivered keys beyond this many take the shuffle path (about 16 bytes each).
-BROADCAST_KEYS_LIMIT = 4_000_000
-
-
-def redelivered_keys(lines: DataFrame) -> DataFrame:
-    """``file_id, line_no, copies`` of lines delivered more than once (ids only)."""
-    return (
-        lines.groupBy("file_id", "line_no")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-
-
-def file_token_counts(lines: DataFrame, tokens, limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
+def file_token_counts(lines: DataFrame, tokens: Callable[[Column], Column]) -> DataFrame:
     """``file_id, token, n`` over each file's distinct lines; ``tokens`` maps a text column to an array.
 
-    Copies of a re-delivered line are identical, so instead of shuffling all
-    text to drop them, the re-delivered keys are found with an aggregation
-    over ids only and, when their number is below ``limit``, broadcast to
-    the scan.  Tokens of those lines are then counted per line and divided
-    by the line's number of copies, which is exact, while all other lines
-    are counted directly.  Above the limit the lines are de-duplicated by a
-    shuffle on ``(file_id, line_no)``, which spreads even a huge file evenly.
+    Copies of a re-delivered line are dropped by ``(file_id, line_no)``, which spreads even
+    a huge file evenly.
     """
-    from lexitally.session import shared_dir
-
-    rows = lines.select("file_id", "line_no", "text").where(F.col("text").isNotNull())
-    shared_dir(lines.sparkSession)
-    keys = redelivered_keys(lines.select("file_id", "line_no")).checkpoint(eager=True)
-    if keys.count() > limit:
-        distinct = rows.dropDuplicates(["file_id", "line_no"])
-        return (
-            distinct.select("file_id", F.explode(tokens(F.col("text"))).alias("token"))
-            .groupBy("file_id", "token")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-    tagged = spread(rows).join(F.broadcast(keys), ["file_id", "line_no"], "left")
-    exploded = tagged.select(
-        "file_id",
-        F.when(F.col("copies").isNotNull(), F.col("line_no")).alias("dup_line"),
-        F.coalesce("copies", F.lit(1)).alias("copies"),
-        F.explode(tokens(F.col("text"))).alias("token"),
-    )
-    per_line = exploded.groupBy("file_id", "token", "dup_line", "copies").agg(F.count(F.lit(1)).alias("c"))
-    return (
-        per_line.select("file_id", "token", (F.col("c") / F.col("copies")).cast("bigint").alias("n"))
-        .groupBy("file_id", "token")
-        .agg(F.sum("n").alias("n"))
-    )
+    distinct = lines.select("file_id", "line_no", "text").dropDuplicates(["file_id", "line_no"])
+    exploded = distinct.select("file_id", F.explode(tokens(F.col("text"))).alias("token"))
+    return exploded.groupBy("file_id", "token").agg(F.count(F.lit(1)).alias("n"))

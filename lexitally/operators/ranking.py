@@ -85,12 +85,6 @@ def rank_signature(
     return per_doc.select(*keys, doc, signature_of(F.col("r"), ties).alias("signature"))
 
 
-def signature_from_profile(profile: Column, ties: str = "drop") -> Column:
-    """Signature of a ``profile`` column (``array<struct<keyword, n>>``)."""
-    ranked = F.sort_array(F.transform(profile, lambda x: F.struct(x["n"].alias("n"), x["keyword"].alias("keyword"))))
-    return signature_of(ranked, ties)
-
-
 def signature_histogram(signatures: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """``keys..., signature, n_docs``: documents per ordering."""
     return signatures.groupBy(*keys, "signature").agg(F.count(F.lit(1)).alias("n_docs"))

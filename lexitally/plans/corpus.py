@@ -53,15 +53,6 @@ def _keyword_frame(spark: SparkSession, keywords: Sequence[str]) -> DataFrame:
     return spark.createDataFrame([(k,) for k in keywords], "keyword string")
 
 
-def _max_signatures(k: int) -> int:
-    """Upper bound on distinct signatures of a k-keyword list: ordered selections."""
-    total, perm = 0, 1
-    for j in range(k):
-        perm *= k - j
-        total += perm
-    return total
-
-
 # ---------------------------------------------------------------- the corpus
 
 
@@ -249,9 +240,7 @@ def signature_peers(spark: SparkSession, store_dir: str) -> DataFrame:
     """
     sigs = signatures(spark, store_dir)
     hist = signature_histogram(sigs)
-    if _max_signatures(len(DEFAULT_KEYWORDS)) <= 100_000:
-        hist = F.broadcast(hist)
-    return sigs.join(hist, "signature").select(
+    return sigs.join(F.broadcast(hist), "signature").select(
         "doc_id", "signature", (F.col("n_docs") - 1).alias("peers")
     )
 
@@ -298,18 +287,15 @@ def matcher_disagreement(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def _per_keyword_totals(spark: SparkSession, counts: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """``keyword, docs, hits, hit_docs`` for every keyword, zeros included."""
+    """``keyword, docs, hits`` for every keyword, zeros included."""
     per_kw = counts.groupBy("keyword").agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("hits"))
-    hit_docs = counts.agg(F.countDistinct("doc_id").alias("hit_docs"))
     return (
         _keyword_frame(spark, keywords)
         .join(per_kw, "keyword", "left")
-        .crossJoin(hit_docs)  # one row
         .select(
             "keyword",
             F.coalesce("docs", F.lit(0)).cast("bigint").alias("docs"),
             F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
-            "hit_docs",
         )
     )
 
@@ -329,7 +315,8 @@ def absent_keyword_report(spark: SparkSession, store_dir: str) -> DataFrame:
     s = _store(spark, store_dir)
     parts = []
     for mode, counts in (("word", word_counts_of(s)), ("substring", substring_counts_of(s))):
-        t = _per_keyword_totals(spark, counts, DEFAULT_KEYWORDS)
+        hit_docs = counts.agg(F.countDistinct("doc_id").alias("hit_docs"))
+        t = _per_keyword_totals(spark, counts, DEFAULT_KEYWORDS).crossJoin(hit_docs)  # one row
         parts.append(
             t.select(
                 F.lit(mode).alias("mode"),
@@ -471,3 +458,25 @@ def directory_same_rank_report(spark: SparkSession, store_dir: str) -> DataFrame
     counts = substring_counts_of(_store(spark, store_dir), extra=("root",))
     sigs = rank_signature(counts, keys=("root",))
     return signature_histogram(sigs, keys=("root",))
+
+
+def document_keyword_drift(spark: SparkSession, store_dir: str) -> DataFrame:
+    """``root, month, keyword, share, previous_share, change``: keyword shares from month to month.
+
+    A share is a keyword's part of all whole-word hits of a collection directory in
+    the UTC month in which its documents were modified.  Months are listed with
+    all keywords if they and the calendar month before have hits.
+    """
+    counts = word_counts_of(_store(spark, store_dir), extra=("root", "modified_at"))
+    month = F.trunc(F.col("modified_at").cast("date"), "month").alias("month")
+    hits = counts.groupBy("root", month, "keyword").agg(F.sum("n").alias("n"))
+    totals = hits.groupBy("root", "month").agg(F.sum("n").alias("total"))
+    cells = totals.crossJoin(_keyword_frame(spark, DEFAULT_KEYWORDS)).join(hits, ["root", "month", "keyword"], "left")
+    shares = cells.select("root", "month", "keyword", (F.coalesce("n", F.lit(0)) / F.col("total")).alias("share"))
+    before = shares.select(
+        "root", F.add_months("month", 1).alias("month"), "keyword", F.col("share").alias("previous_share")
+    )
+    return shares.join(before, ["root", "month", "keyword"]).select(
+        "root", F.date_format("month", "yyyy-MM").alias("month"), "keyword", "share", "previous_share",
+        (F.col("share") - F.col("previous_share")).alias("change"),
+    )

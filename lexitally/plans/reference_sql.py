@@ -649,7 +649,7 @@ FROM sub GROUP BY doc_id
 """
 
 EXPORT_HISTOGRAMS_TEXT_SQL = f"""
-SELECT 'winner_histogram' AS stage, keyword || ',' AS label, keyword || ',' || chr(9) || n_docs AS line
+SELECT 'winner_histogram' AS stage, keyword AS label, keyword || chr(9) || n_docs AS line
 FROM ({DOMINANT_REPORT_SQL})
 UNION ALL
 SELECT 'signature_histogram', array_to_string(signature, ',') || ',',

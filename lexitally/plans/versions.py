@@ -57,6 +57,12 @@ def version_signature_changes(spark: SparkSession, store_dir: str) -> DataFrame:
     ).withColumn("changed", F.col("from_signature") != F.col("to_signature"))
 
 
+def signature_transitions(spark: SparkSession, store_dir: str) -> DataFrame:
+    """``from_signature, to_signature, n_changes``: how often one ordering became another between versions."""
+    changed = version_signature_changes(spark, store_dir).where("changed")
+    return changed.groupBy("from_signature", "to_signature").agg(F.count(F.lit(1)).alias("n_changes"))
+
+
 def version_count_deltas(spark: SparkSession, store_dir: str) -> DataFrame:
     """Per version pair and keyword, how the whole-word count changed."""
     s = Store(spark, store_dir)
@@ -85,15 +91,11 @@ def keyword_set_validation(spark: SparkSession, store_dir: str) -> DataFrame:
     )
 
 
-def valid_lists(keyword_sets: DataFrame, modes: tuple[str, ...], limit: int = 10_000) -> list[tuple[int, list[str]]]:
+def valid_lists(keyword_sets: DataFrame, modes: tuple[str, ...]) -> list[tuple[int, list[str]]]:
     """The valid lists usable in ``modes``, as ``(set_id, keywords)``.
 
-    Keyword lists are a job parameter: they are collected to the driver and
-    shipped with the tasks.  Their number is checked against ``limit`` so a
-    wrongly chosen table cannot flood the driver.
+    Keyword lists are a job parameter, typed in by people: they are collected to
+    the driver and shipped with the tasks.
     """
     checked = validate_keyword_sets(keyword_sets).where(F.col("valid") & F.col("mode").isin(*modes))
-    n = checked.count()
-    if n > limit:
-        raise ValueError(f"{n} keyword lists exceed the limit of {limit}")
     return [(r["set_id"], list(r["keywords"])) for r in checked.orderBy("set_id").collect()]

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_INT = 2147483647
+MAX_LONG = 2**63 - 1
 STAGE_KEYS = ["run_id", "stage", "part_file", "line_no"]
 
 
@@ -81,18 +82,18 @@ def _before_after_first(c: Column, sep: str) -> tuple[Column, Column, Column]:
     return has, F.when(has, F.substring(c, F.lit(1), idx - 1)), F.when(has, F.substr(c, idx + 1))
 
 
-def parse_counts(stage_lines: DataFrame) -> Parsed:
+def parse_counts(stage_lines: DataFrame, largest: int = MAX_INT) -> Parsed:
     """Saved counts as ``run_id, doc_id, keyword, n``.
 
     The key before the last tab splits at its last ``/`` into document and
     keyword; ``N`` after the tab, trimmed, must be an integer from 1 to
-    2147483647.  Repeats of a ``(run_id, doc_id, keyword)`` keep the
-    largest ``N``.
+    ``largest``: archived runs counted in 32 bits.  Repeats of a
+    ``(run_id, doc_id, keyword)`` keep the largest ``N``.
     """
     rows = clean_lines(stage_lines, ["counts"])
     has_tab, key, num = _before_after_last(F.col("text"), "\t")
     has_slash, doc, kw = _before_after_last(key, "/")
-    n = parse_int(java_trim(num))
+    n = parse_int(java_trim(num), high=largest)
     rows = rows.select("*", doc.alias("doc_id"), kw.alias("keyword"), n.alias("n"))
     reason = (
         F.when(~has_tab, "no_tab")
@@ -199,7 +200,7 @@ def histogram_lines(hist: DataFrame, stage: str) -> DataFrame:
     if "signature" in hist.columns:
         label = F.concat(F.array_join("signature", ","), F.lit(","))
     else:
-        label = F.concat(F.col("keyword"), F.lit(","))
+        label = F.col("keyword")
     return hist.select(
         F.lit(stage).alias("stage"),
         label.alias("label"),
@@ -252,8 +253,7 @@ def write_stage(df: DataFrame, path: str, kind: str, single_file: bool = False)
     elif kind == "profiles":
         write_lines(profile_lines(df), path, "doc_id", single_file)
     elif kind == "winner_histogram":
-        lines = df.select("keyword", F.concat("keyword", F.lit("\t"), F.col("n_docs").cast("string")).alias("line"))
-        write_lines(lines, path, "keyword", single_file)
+        write_lines(histogram_lines(df, kind), path, "label", single_file)
     elif kind == "signature_histogram":
         write_lines(histogram_lines(df, kind), path, "label", single_file)
     else:

@@ -150,19 +150,14 @@ class Store:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer partitions than the cluster has cores.
+    """Deal a scan's rows out to ``spark.lexitally.scanPartitions`` partitions, if that is set.
 
-    A small table stored as one Parquet row group is read by a single task,
-    which would run all the text matching on one core.  Large inputs already
-    have thousands of splits, so for them this is a no-op and adds no
-    shuffle.
+    For small tables stored as one Parquet row group, which a single task reads
+    and would match alone.  Leave it unset for large inputs, whose scans have
+    many splits: every row would be shuffled.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    n = df.sparkSession.conf.get("spark.lexitally.scanPartitions", None)
+    return df.repartition(int(n)) if n and not df.isStreaming else df
 
 
 def hidden_name(name: Column | str = "name") -> Column:

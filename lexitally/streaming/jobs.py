@@ -30,7 +30,7 @@ from lexitally.functions.keywords import DEFAULT_KEYWORDS, keyword_array
 from lexitally.functions.matching import word_counts
 from lexitally.operators.counting import file_counts
 from lexitally.operators.ranking import dominant_histogram, dominant_keyword
-from lexitally.sources.store import DOC_FILES_SCHEMA, DOC_LINES_SCHEMA, is_visible
+from lexitally.sources.store import DOC_FILES_SCHEMA, DOC_LINES_SCHEMA, is_visible, micros_since_epoch
 from lexitally.streaming.snapshots import read_snapshot, upsert, write_snapshot
 
 VERSIONS_SCHEMA = "path string, version int, file_id bigint, visible boolean"
@@ -250,11 +250,11 @@ def stream_hourly_hits(
     """
     windows_schema = "window_start timestamp, keyword string, hits bigint"
     stream = spark.readStream.schema(DOC_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(lines_dir)
-    visible = files.where(is_visible()).select("file_id", F.col("modified_at").cast("timestamp").alias("event_time"))
+    visible = files.where(is_visible()).select("file_id", F.timestamp_micros(micros_since_epoch("modified_at")).alias("event_time"))
     rows = stream.dropDuplicates(["file_id", "line_no"]).join(visible, "file_id")
     rows = rows.withColumn("window_start", F.window("event_time", "1 hour").start)
-    arrived = F.col("ingested_at").cast("timestamp")
-    lateness = arrived.cast("long") - (F.col("window_start").cast("long") + 3600)
+    arrived = F.timestamp_micros(micros_since_epoch("ingested_at"))
+    lateness = (F.unix_micros(arrived) - F.unix_micros("window_start")) / 1_000_000 - 3600
     rows = rows.withColumn("lateness_s", lateness).withColumn("arrived", arrived)
     late = rows.where(F.col("lateness_s") > 6 * 3600).select("file_id", "line_no", "window_start", "lateness_s")
     hits = rows.where(F.col("lateness_s") <= 6 * 3600).select(

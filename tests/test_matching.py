@@ -1,5 +1,7 @@
 """Whole-word and consuming substring matching against a plain-Python statement."""
 
+import random
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -8,7 +10,6 @@ from lexitally.functions.matching import (
     consume_one,
     python_substring_counts,
     python_word_counts,
-    substring_counts,
     substring_hits,
     word_counts,
 )
@@ -47,13 +48,12 @@ def test_python_statement_matches_cases():
         assert python_substring_counts(text, K) == sub, text
 
 
-def test_spark_matchers_match_cases(spark):
+def test_word_counts_match_cases(spark):
     df = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(CASES)], "id int, text string")
-    rows = df.select("id", word_counts("text", K).alias("w"), substring_counts("text", K).alias("s")).collect()
+    rows = df.select("id", word_counts("text", K).alias("w")).collect()
     for r in rows:
-        _, word, sub = CASES[r["id"]]
+        _, word, _ = CASES[r["id"]]
         assert list(r["w"]) == word, CASES[r["id"]][0]
-        assert list(r["s"]) == sub, CASES[r["id"]][0]
 
 
 def test_batched_substring_hits_match_cases(spark):
@@ -84,12 +84,17 @@ def test_fast_consume_equals_leftmost_deletion(parts, k):
     assert consume_one(token, k) == naive_consume(token, k)
 
 
-@settings(max_examples=60, deadline=None)
-@given(st.lists(st.lists(fragments, max_size=8).map("".join), min_size=1, max_size=6))
-def test_spark_substring_equals_python_on_spliced_text(spark, tokens):
-    text = " ".join(tokens)
-    row = spark.createDataFrame([(text,)], "text string").select(substring_counts("text", K).alias("s")).first()
-    assert list(row["s"]) == python_substring_counts(text, K)
+def test_substring_hits_equal_python_on_spliced_text(spark):
+    # Made-up lines of keyword fragments, so that deletions splice new matches.
+    rnd = random.Random(8)
+    parts = ["sp", "or", "ts", "sports", "s", "edu", "cation", "politic", "agri", "culture", "a", "x", " ", "\n"]
+    texts = ["".join(rnd.choice(parts) for _ in range(rnd.randint(0, 14))) for _ in range(3000)]
+    lists = [K, ["s", "ports"], ["aba", "a"]]
+    got = {}
+    for r in substring_hits(spark.createDataFrame([*enumerate(texts)], "id int, text string"), ["id"], "text", lists).collect():
+        got[r["id"], r["list"], r["k"]] = r["n"]
+    want = {(i, li, k): n for i, t in enumerate(texts) for li, ks in enumerate(lists) for k, n in enumerate(python_substring_counts(t, ks)) if n}
+    assert got == want
 
 
 def test_keyword_list_rules():

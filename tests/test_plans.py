@@ -41,14 +41,26 @@ def test_listing_scan_reads_only_rule_columns(spark, base):
     assert listing and all("size_bytes" not in line and "codec" not in line for line in listing)
 
 
-def test_spread_only_touches_small_inputs(spark):
+def test_scans_are_spread_only_on_request(spark):
     from lexitally.sources.store import spread
 
-    cores = spark.sparkContext.defaultParallelism
     small = spark.range(10).coalesce(1)
-    large = spark.range(1000).repartition(cores * 2)
-    assert spread(small).rdd.getNumPartitions() == cores
-    assert spread(large) is large
+    assert spread(small) is small
+    spark.conf.set("spark.lexitally.scanPartitions", "3")
+    try:
+        assert spread(small).rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.unset("spark.lexitally.scanPartitions")
+
+
+def test_ordinary_lines_reach_python_as_null(spark):
+    from lexitally.functions.matching import quick_substring_counts
+
+    # Made-up lines; only in the last two does the order of deletions matter.
+    lines = ["transports and sports, politicsports", "sports sports", "education" * 3, "spsportsorts", "sportsportsports sports"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, t string")
+    exact = df.select("i", quick_substring_counts(df.t, ["education", "politics", "sports"])["exact"].alias("exact"))
+    assert [r.exact for r in exact.orderBy("i").collect()] == [True, False, True, False, False]
 
 
 def test_plain_table_report_needs_three_shuffles(spark):

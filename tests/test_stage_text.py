@@ -142,3 +142,18 @@ def test_write_and_read_every_stage(spark, scratch):
     assert h == {r["keyword"]: r["n_docs"] for r in dominant_histogram(dom).collect()}
     with pytest.raises(Exception):
         write_stage(words, f"{scratch}/counts", "counts")
+
+
+def test_own_counts_may_exceed_32_bits(spark, scratch):
+    from lexitally.plans.reports import _saved_counts
+    from lexitally.sources.stage_text import write_stage
+
+    write_stage(spark.createDataFrame([("/a", "sports", 3_000_000_000)], "doc_id string, keyword string, n long"), scratch, "counts")
+    assert [tuple(r) for r in _saved_counts(spark, scratch).collect()] == [("/a", "sports", 3_000_000_000)]
+
+
+def test_winner_labels_have_no_comma(spark):
+    from lexitally.sources.stage_text import histogram_lines
+
+    rows = histogram_lines(spark.createDataFrame([("sports", 2)], "keyword string, n_docs long"), "winner_histogram").collect()
+    assert [tuple(r) for r in rows] == [("winner_histogram", "sports", "sports\t2")]

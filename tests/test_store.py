@@ -99,16 +99,13 @@ def test_line_stats_count_null_lines(spark, store):
     assert got[2]["word_hits"] == 4
 
 
-def test_token_counts_same_on_both_dedup_paths(spark, store):
+def test_token_counts_count_redelivered_lines_once(spark, store):
     from lexitally.functions.matching import letter_tokens
     from lexitally.operators.counting import file_token_counts
     from lexitally.sources.store import read_table
 
     lines = read_table(spark, store, "doc_lines")
-    broadcast = sorted(tuple(r) for r in file_token_counts(lines, letter_tokens).collect())
-    shuffled = sorted(tuple(r) for r in file_token_counts(lines, letter_tokens, limit=0).collect())
-    assert broadcast == shuffled
-    assert (2, "sports", 2) in broadcast  # the re-delivered line counts once
+    assert (2, "sports", 2) in [tuple(r) for r in file_token_counts(lines, letter_tokens).collect()]
 
 
 def test_ignored_line_counts(spark, store):
