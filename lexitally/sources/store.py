@@ -271,9 +271,19 @@ def strip_first_line_bom(lines: DataFrame) -> DataFrame:
     return lines.where(~starts | F.col("text").isNull()).unionByName(fixed)
 
 
+def dealt_by_line(lines: DataFrame) -> DataFrame:
+    """``lines`` spread by file and line number.
+
+    After a join on ``file_id`` a grouping by line would stay where the join left
+    the rows, a huge file in one task.  Dealt out anew, its lines are shared by all
+    tasks, and adaptive execution is free to split the join itself.
+    """
+    return lines.repartition("file_id", "line_no")
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(file_id, line_no)``; re-delivered copies dropped."""
-    return lines.dropDuplicates(["file_id", "line_no"])
+    return dealt_by_line(lines).dropDuplicates(["file_id", "line_no"])
 
 
 def corpus_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -289,7 +299,12 @@ def corpus_scan(files: DataFrame, lines: DataFrame) -> DataFrame:
     every CR (an empty piece after a final CR is dropped), a byte-order mark
     at the start of a file's first line is removed, null text gives no row.
     """
-    scanned = strip_first_line_bom(corpus_lines(files, lines)).where(F.col("text").isNotNull())
+    docs = current_files(files).select("file_id", "doc_id").join(first_line_numbers(lines), "file_id")
+    is_first = F.col("line_no") == F.col("first_line")
+    scanned = (
+        distinct_lines(lines.where(F.col("text").isNotNull()).join(docs, "file_id"))
+        .withColumn("text", F.when(is_first, strip_bom(F.col("text"))).otherwise(F.col("text")))
+    )
     pieces = F.split(F.col("text"), "\r", -1)
     return (
         scanned.select("doc_id", "file_id", "line_no", F.posexplode(pieces).alias("piece", "t"), "text")
@@ -306,20 +321,18 @@ def ignored_line_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
     ``null_text`` rows, rows of ``unknown_file`` ids not in the listing, and
     ``redelivered`` copies beyond the first of a ``(file_id, line_no)``.
     """
-    listed = files.select("file_id").distinct().withColumn("listed", F.lit(True))
-    per_line = (
-        lines.join(listed, "file_id", "left")
-        .groupBy("file_id", "line_no")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum(F.col("text").isNull().cast("long")).alias("nulls"),
-            F.max(F.col("listed").isNull().cast("long")).alias("unknown"),
-        )
+    per_line = lines.groupBy("file_id", "line_no").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col("text").isNull().cast("long")).alias("nulls")
     )
-    return per_line.agg(
-        F.coalesce(F.sum("nulls"), F.lit(0)).alias("null_text"),
-        F.coalesce(F.sum(F.col("rows") * F.col("unknown")), F.lit(0)).alias("unknown_file"),
-        F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).alias("redelivered"),
+    per_file = per_line.groupBy("file_id").agg(
+        F.sum("rows").alias("rows"), F.sum("nulls").alias("nulls"), F.count(F.lit(1)).alias("lines")
+    )
+    listed = files.select("file_id").distinct().withColumn("listed", F.lit(True))
+    zero = F.lit(0)
+    return per_file.join(listed, "file_id", "left").agg(
+        F.coalesce(F.sum("nulls"), zero).alias("null_text"),
+        F.coalesce(F.sum(F.when(F.col("listed").isNull(), F.col("rows"))), zero).alias("unknown_file"),
+        F.coalesce(F.sum(F.col("rows") - F.col("lines")), zero).alias("redelivered"),
     )
 
 
@@ -330,25 +343,27 @@ def redelivery_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
     a row is late when ingested more than 24 hours after the file version
     arrived in the listing (null when the file is not listed).
     """
-    per_line = lines.groupBy("file_id", "line_no").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.max(F.col("text").isNull().cast("long")).alias("null_line"),
-        F.max("ingested_at").alias("last_in"),
-        F.collect_list("ingested_at").alias("ins"),
-    )
     arrived = files.select("file_id", "arrived_at")
-    joined = per_line.join(arrived, "file_id", "left")
-    late = F.size(
-        F.filter("ins", lambda t: t > F.col("arrived_at") + F.expr("INTERVAL 24 HOURS"))
+    rows = lines.select("file_id", "line_no", "ingested_at", F.col("text").isNull().cast("long").alias("null_line"))
+    late = F.col("ingested_at") > F.col("arrived_at") + F.expr("INTERVAL 24 HOURS")
+    per_line = (
+        dealt_by_line(rows.join(arrived, "file_id", "left"))
+        .groupBy("file_id", "line_no")
+        .agg(
+            F.max(F.col("arrived_at").isNotNull()).alias("listed"),
+            F.count(F.lit(1)).alias("rows"),
+            F.max("null_line").alias("null_line"),
+            F.count_if(late).alias("late"),
+        )
     )
     return (
-        joined.groupBy("file_id")
+        per_line.groupBy("file_id")
         .agg(
-            F.max(F.col("arrived_at").isNotNull()).alias("listed"),
+            F.max("listed").alias("listed"),
             F.sum("rows").alias("rows"),
             F.count(F.lit(1)).alias("lines"),
             F.sum("null_line").alias("null_lines"),
-            F.sum(late).alias("late"),
+            F.sum("late").alias("late"),
         )
         .select(
             "file_id",

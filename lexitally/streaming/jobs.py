@@ -251,14 +251,18 @@ def stream_hourly_hits(
     windows_schema = "window_start timestamp, keyword string, hits bigint"
     stream = spark.readStream.schema(DOC_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(lines_dir)
     visible = files.where(is_visible()).select("file_id", F.timestamp_micros(micros_since_epoch("modified_at")).alias("event_time"))
-    rows = stream.dropDuplicates(["file_id", "line_no"]).join(visible, "file_id")
+    # Matched first, so that the join moves counts instead of text.
+    counted = stream.dropDuplicates(["file_id", "line_no"]).select(
+        "file_id", "line_no", "ingested_at", word_counts("text", list(keywords)).alias("counts")
+    )
+    rows = counted.join(visible, "file_id")
     rows = rows.withColumn("window_start", F.window("event_time", "1 hour").start)
     arrived = F.timestamp_micros(micros_since_epoch("ingested_at"))
     lateness = (F.unix_micros(arrived) - F.unix_micros("window_start")) / 1_000_000 - 3600
     rows = rows.withColumn("lateness_s", lateness).withColumn("arrived", arrived)
     late = rows.where(F.col("lateness_s") > 6 * 3600).select("file_id", "line_no", "window_start", "lateness_s")
     hits = rows.where(F.col("lateness_s") <= 6 * 3600).select(
-        "window_start", "arrived", F.posexplode_outer(word_counts("text", list(keywords))).alias("k", "n")
+        "window_start", "arrived", F.posexplode_outer("counts").alias("k", "n")
     )
     clock_rows = rows.select(F.lit(None).cast("timestamp").alias("window_start"), "arrived", F.lit(-1).alias("k"), F.lit(0).cast("bigint").alias("n"))
     agg = (

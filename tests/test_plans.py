@@ -72,3 +72,19 @@ def test_plain_table_report_needs_three_shuffles(spark):
     p = plan(dominant_report(df.repartition(cores * 2)))
     shuffles = p.count("Exchange hashpartitioning")
     assert shuffles <= 3 and "Python" not in p
+
+
+@pytest.mark.parametrize("job", [corpus.scan, corpus.delivery_audit])
+def test_a_huge_file_is_shared_by_many_tasks(spark, base, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(job(spark, base))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    by_line = p.index("Exchange hashpartitioning(file_id")
+    while "line_no" not in p[by_line : p.index("\n", by_line)]:
+        by_line = p.index("Exchange hashpartitioning(file_id", by_line + 1)
+    assert p.index("SortMergeJoin") > by_line, "lines must be dealt out anew between the join and the grouping"
+    readers = [line for line in p.splitlines() if "doc_lines" in line and "text:string" in line]
+    assert len(readers) == 1, "the text is read once"
