@@ -22,6 +22,9 @@ from lexitally.operators.ranking import (
 from lexitally.plans.corpus import word_counts_of
 from lexitally.session import scratch_dir
 from lexitally.sources.stage_text import (
+    Parsed,
+    checked_lines,
+    histogram_lines,
     parse_counts,
     parse_histograms,
     parse_profiles,
@@ -31,6 +34,7 @@ from lexitally.sources.stage_text import (
 )
 from lexitally.sources.store import Store
 
+
 def stages_saved(stage_lines: DataFrame) -> DataFrame:
     """``run_id, has_counts, has_middle, has_histogram, has_winners, ...`` per run with any line."""
     s = F.col("stage")
@@ -80,12 +84,7 @@ def saved_histograms(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def quarantined_lines(spark: SparkSession, store_dir: str) -> DataFrame:
     """Every bad saved line of every stage, with its reason."""
-    sl = Store(spark, store_dir).stage_lines
-    parts = [parse_counts(sl).bad, parse_winners(sl).bad, parse_profiles(sl).bad, parse_histograms(sl).bad]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return checked_lines(Store(spark, store_dir).stage_lines).where("reason is not null")
 
 
 # ---------------------------------------------------------------- resuming
@@ -114,90 +113,73 @@ def resumable_runs(spark: SparkSession, store_dir: str) -> DataFrame:
     )
 
 
-def dominant_resume_from_counts(spark: SparkSession, store_dir: str) -> DataFrame:
-    """``run_id, keyword, n_docs`` for dominant runs that saved only their counts."""
-    s = Store(spark, store_dir)
-    runs = _eligible(s, "dominant", "counts", ["winners", "winner_histogram"])
-    counts = parse_counts(s.stage_lines).good.join(runs, "run_id", "left_semi")
-    return dominant_histogram(dominant_keyword(counts, keys=("run_id",)), keys=("run_id",))
+def _save_by_run(lines: DataFrame, key: str, path: str) -> None:
+    """Save ``line`` text under ``path/run_id=<id>/``, sorted by ``key`` within each file."""
+    ordered = lines.sortWithinPartitions("run_id", key).select("run_id", "line")
+    ordered.write.mode("errorifexists").partitionBy("run_id").text(path)
 
 
-def dominant_resume_from_winners(spark: SparkSession, store_dir: str) -> DataFrame:
-    """``run_id, keyword, n_docs`` for dominant runs that saved winners but no histogram."""
-    s = Store(spark, store_dir)
-    runs = _eligible(s, "dominant", "winners", ["winner_histogram"])
-    winners = parse_winners(s.stage_lines, check_count=False).good.join(runs, "run_id", "left_semi")
-    return winners.groupBy("run_id", "keyword").agg(F.count(F.lit(1)).alias("n_docs"))
-
-
-def same_rank_resume_from_counts(spark: SparkSession, store_dir: str) -> DataFrame:
-    """``run_id, signature, n_docs`` for ordering runs that saved only their counts."""
-    s = Store(spark, store_dir)
-    runs = _eligible(s, "same_rank", "counts", ["profiles", "signature_histogram"])
-    counts = parse_counts(s.stage_lines).good.join(runs, "run_id", "left_semi")
-    return signature_histogram(rank_signature(counts, keys=("run_id",)), keys=("run_id",))
+def _save_histogram(histogram: DataFrame, stage: str, out: str) -> DataFrame:
+    """Save the last stage of each run and return it."""
+    done = histogram.checkpoint()
+    _save_by_run(histogram_lines(done, stage, keep=("run_id",)), "label", f"{out}/{stage}")
+    return done
 
 
-def same_rank_resume_from_profiles(spark: SparkSession, store_dir: str) -> DataFrame:
-    """``run_id, signature, n_docs`` for ordering runs that saved profiles but no histogram."""
-    s = Store(spark, store_dir)
-    runs = _eligible(s, "same_rank", "profiles", ["signature_histogram"])
-    counts = parse_profiles(s.stage_lines).good.join(runs, "run_id", "left_semi")
-    return signature_histogram(rank_signature(counts, keys=("run_id",)), keys=("run_id",))
+def _resumed(parsed: Parsed, runs: DataFrame, out: str) -> DataFrame:
+    """The good rows of ``runs``; their bad lines go to ``out/quarantine`` as Parquet."""
+    parsed.bad.join(runs, "run_id", "left_semi").write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return parsed.good.join(runs, "run_id", "left_semi")
 
 
-def _save_by_run(df: DataFrame, sort_key: str, path: str) -> None:
-    """Save ``line`` text under ``path/run_id=<id>/``, sorted by key within each file."""
-    df.sortWithinPartitions("run_id", sort_key).select("run_id", "line").write.mode(
-        "errorifexists"
-    ).partitionBy("run_id").text(path)
+def _output(spark: SparkSession, output_dir: str | None) -> str:
+    fresh = scratch_dir(spark, "resumed")  # also makes the shared folder known for checkpoints
+    return output_dir or fresh
 
 
-def _hist_lines(df: DataFrame) -> DataFrame:
-    label = (
-        F.concat(F.array_join("signature", ","), F.lit(","))
-        if "signature" in df.columns
-        else F.col("keyword")
-    )
-    line = F.concat(label, F.lit("\t"), F.col("n_docs").cast("string"))
-    return df.select("run_id", label.alias("label"), line.alias("line"))
+def dominant_resume_from_counts(spark: SparkSession, store_dir: str, output_dir: str | None = None) -> DataFrame:
+    """``run_id, keyword, n_docs`` for dominant runs that saved only their counts.
 
+    Like every resumption it saves the missing stages as text in
+    ``output_dir/<stage>/run_id=<id>/`` (by default a new folder in the shared
+    one) and bad input lines in ``output_dir/quarantine``; the saved input is
+    only read.
+    """
+    s, out = Store(spark, store_dir), _output(spark, output_dir)
+    runs = _eligible(s, "dominant", "counts", ["winners", "winner_histogram"])
+    counts = _resumed(parse_counts(s.stage_lines), runs, out)
+    winners = dominant_keyword(counts, keys=("run_id",)).checkpoint()
+    _save_by_run(winner_lines(winners, keep=("run_id",)), "doc_id", f"{out}/winners")
+    return _save_histogram(dominant_histogram(winners, keys=("run_id",)), "winner_histogram", out)
 
-def write_resumed_stages(spark: SparkSession, store_dir: str, output_dir: str | None = None) -> str:
-    """Finish every resumable run and save its missing stages as text.
 
-    Each stage goes to ``output_dir/<stage>/run_id=<id>/`` through one
-    partitioned write for all runs; bad input lines go to
-    ``output_dir/quarantine`` as Parquet.  The saved input text is only
-    read, never changed.  Returns the output location (a fresh folder under
-    the shared folder when not given).
-    """
-    out = output_dir or scratch_dir(spark, "resumed")
-    s = Store(spark, store_dir)
-    sl = s.stage_lines
+def dominant_resume_from_winners(spark: SparkSession, store_dir: str, output_dir: str | None = None) -> DataFrame:
+    """``run_id, keyword, n_docs`` for dominant runs that saved winners but no histogram."""
+    s, out = Store(spark, store_dir), _output(spark, output_dir)
+    runs = _eligible(s, "dominant", "winners", ["winner_histogram"])
+    winners = _resumed(parse_winners(s.stage_lines, check_count=False), runs, out)
+    histogram = winners.groupBy("run_id", "keyword").agg(F.count(F.lit(1)).alias("n_docs"))
+    return _save_histogram(histogram, "winner_histogram", out)
 
-    dom_runs = _eligible(s, "dominant", "counts", ["winners", "winner_histogram"])
-    dom = dominant_keyword(parse_counts(sl).good.join(dom_runs, "run_id", "left_semi"), keys=("run_id",))
-    _save_by_run(winner_lines(dom, keep=("run_id",)), "doc_id", f"{out}/winners")
-    _save_by_run(_hist_lines(dominant_histogram(dom, keys=("run_id",))), "label", f"{out}/winner_histogram")
-    _save_by_run(
-        _hist_lines(dominant_resume_from_winners(spark, store_dir)), "label", f"{out}/winner_histogram_from_winners"
-    )
 
-    rank_runs = _eligible(s, "same_rank", "counts", ["profiles", "signature_histogram"])
-    rcounts = parse_counts(sl).good.join(rank_runs, "run_id", "left_semi")
-    prof = rcounts.groupBy("run_id", "doc_id").agg(
+def same_rank_resume_from_counts(spark: SparkSession, store_dir: str, output_dir: str | None = None) -> DataFrame:
+    """``run_id, signature, n_docs`` for ordering runs that saved only their counts."""
+    s, out = Store(spark, store_dir), _output(spark, output_dir)
+    runs = _eligible(s, "same_rank", "counts", ["profiles", "signature_histogram"])
+    counts = _resumed(parse_counts(s.stage_lines), runs, out).checkpoint()
+    profiles = counts.groupBy("run_id", "doc_id").agg(
         F.sort_array(F.collect_list(F.struct("keyword", "n"))).alias("profile")
     )
-    _save_by_run(profile_lines(prof, keep=("run_id",)), "doc_id", f"{out}/profiles")
-    _save_by_run(_hist_lines(same_rank_resume_from_counts(spark, store_dir)), "label", f"{out}/signature_histogram")
-    _save_by_run(
-        _hist_lines(same_rank_resume_from_profiles(spark, store_dir)),
-        "label",
-        f"{out}/signature_histogram_from_profiles",
-    )
-    quarantined_lines(spark, store_dir).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return out
+    _save_by_run(profile_lines(profiles, keep=("run_id",)), "doc_id", f"{out}/profiles")
+    return _save_histogram(signature_histogram(rank_signature(counts, keys=("run_id",)), keys=("run_id",)), "signature_histogram", out)
+
+
+def same_rank_resume_from_profiles(spark: SparkSession, store_dir: str, output_dir: str | None = None) -> DataFrame:
+    """``run_id, signature, n_docs`` for ordering runs that saved profiles but no histogram."""
+    s, out = Store(spark, store_dir), _output(spark, output_dir)
+    runs = _eligible(s, "same_rank", "profiles", ["signature_histogram"])
+    counts = _resumed(parse_profiles(s.stage_lines), runs, out)
+    return _save_histogram(signature_histogram(rank_signature(counts, keys=("run_id",)), keys=("run_id",)), "signature_histogram", out)
 
 
 # ---------------------------------------------------------------- audits
@@ -216,10 +198,11 @@ def stage_consistency_check(spark: SparkSession, store_dir: str) -> DataFrame:
     saved = stages_saved(sl)
     counts = parse_counts(sl).good
     counts_docs = counts.groupBy("run_id").agg(F.countDistinct("doc_id").alias("counts_docs"))
-    bad = quarantined_lines(spark, store_dir).groupBy("run_id").agg(F.count(F.lit(1)).alias("bad_lines"))
-    mid_w = clean_good_lines(parse_winners(sl).good, ["run_id", "part_file", "line_no"])
-    mid_p = parse_profiles_lines(sl)
-    middle = mid_w.unionByName(mid_p).groupBy("run_id").agg(F.count(F.lit(1)).alias("middle_lines"))
+    is_middle = F.col("stage").isin("winners", "profiles")
+    lines = checked_lines(sl).groupBy("run_id").agg(
+        F.count("reason").alias("bad_lines"),
+        F.sum(F.when(is_middle & F.col("reason").isNull(), 1)).alias("middle_lines"),
+    )
     hist = parse_histograms(sl).good
     hist_docs = hist.groupBy("run_id").agg(F.sum("n_docs").alias("histogram_docs"))
 
@@ -241,8 +224,7 @@ def stage_consistency_check(spark: SparkSession, store_dir: str) -> DataFrame:
         s.runs.select("run_id")
         .join(saved, "run_id", "left")
         .join(counts_docs, "run_id", "left")
-        .join(bad, "run_id", "left")
-        .join(middle, "run_id", "left")
+        .join(lines, "run_id", "left")
         .join(hist_docs, "run_id", "left")
         .join(diff, "run_id", "left")
     )
@@ -259,22 +241,6 @@ def stage_consistency_check(spark: SparkSession, store_dir: str) -> DataFrame:
     )
 
 
-def clean_good_lines(good: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct good lines as ``run_id, part_file, line_no``."""
-    return good.select(*keys).distinct()
-
-
-def parse_profiles_lines(stage_lines: DataFrame) -> DataFrame:
-    """``run_id, part_file, line_no`` of the good (unflattened) profile lines."""
-    from lexitally.sources.stage_text import clean_lines
-
-    rows = clean_lines(stage_lines, ["profiles"])
-    bad = parse_profiles(stage_lines).bad.select("run_id", "part_file", "line_no")
-    return rows.select("run_id", "part_file", "line_no").join(
-        bad, ["run_id", "part_file", "line_no"], "left_anti"
-    ).distinct()
-
-
 def combined_archive_dominant_report(spark: SparkSession, store_dir: str) -> DataFrame:
     """``keyword, n_docs, archived_docs``: the corpus plus successful archived runs.
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 MAX_INT = 2147483647
 MAX_LONG = 2**63 - 1
+STAGE_KINDS = ("counts", "winners", "winner_histogram", "profiles", "signature_histogram")
 STAGE_KEYS = ["run_id", "stage", "part_file", "line_no"]
 
 
@@ -58,11 +59,21 @@ def clean_lines(stage_lines: DataFrame, stages: list[str]) -> DataFrame:
     return rows.where(F.col("text") != "")
 
 
-def _split(good_cond: Column, rows: DataFrame, reason: Column):
-    bad = rows.where(~good_cond).select(
-        "run_id", "stage", "part_file", "line_no", "line", reason.alias("reason")
+def _first_fault(*checks: tuple[Column, str]) -> Column:
+    """The name of the first check that does not hold; null when all do."""
+    fault = F.lit(None).cast("string")
+    for holds, name in reversed(checks):
+        fault = F.when(holds, fault).otherwise(name)
+    return fault
+
+
+def _split(rows: DataFrame, fields: list[Column], fault: Column) -> tuple[DataFrame, DataFrame]:
+    """Good rows with their typed ``fields``, and bad rows with the reason."""
+    good = rows.where(fault.isNull()).select("*", *fields)
+    bad = rows.where(fault.isNotNull()).select(
+        "run_id", "stage", "part_file", "line_no", "line", fault.alias("reason")
     )
-    return rows.where(good_cond), bad
+    return good, bad
 
 
 def _before_after_last(c: Column, sep: str) -> tuple[Column, Column, Column]:
@@ -82,6 +93,46 @@ def _before_after_first(c: Column, sep: str) -> tuple[Column, Column, Column]:
     return has, F.when(has, F.substring(c, F.lit(1), idx - 1)), F.when(has, F.substr(c, idx + 1))
 
 
+def _counts_fields(text: Column, largest: int = MAX_INT) -> tuple[list[Column], Column]:
+    has_tab, key, num = _before_after_last(text, "\t")
+    has_slash, doc, keyword = _before_after_last(key, "/")
+    n = parse_int(java_trim(num), high=largest)
+    fault = _first_fault(
+        (has_tab, "no_tab"), (has_slash, "no_slash"), (keyword != "", "empty_keyword"), (n.isNotNull(), "bad_count")
+    )
+    return [doc.alias("doc_id"), keyword.alias("keyword"), n.alias("n")], fault
+
+
+def _winners_fields(text: Column, check_count: bool = True) -> tuple[list[Column], Column]:
+    has_tab, first, _ = _before_after_first(text, "\t")
+    has_dash, keyword, num = _before_after_first(first, "-")
+    n = parse_int(java_trim(num))
+    count_ok = n.isNotNull() if check_count else F.lit(True)
+    fault = _first_fault((has_tab, "no_tab"), (has_dash, "no_dash"), (count_ok, "bad_count"))
+    return [keyword.alias("keyword"), n.alias("n")], fault
+
+
+def _profiles_fields(text: Column) -> tuple[list[Column], Column]:
+    has_tab, doc, listed = _before_after_last(text, "\t")
+    items = F.transform(
+        F.filter(F.split(F.coalesce(listed, F.lit("")), ",", -1), lambda x: x != ""),
+        lambda x: F.struct(
+            F.substring_index(x, "-", 1).alias("keyword"),
+            F.when(F.locate("-", x) > 0, parse_int(java_trim(F.substr(x, F.locate("-", x) + 1)))).alias("n"),
+        ),
+    )
+    items_ok = F.forall(items, lambda x: x["n"].isNotNull() & (x["keyword"] != ""))
+    return [doc.alias("doc_id"), items.alias("items")], _first_fault((has_tab, "no_tab"), (items_ok, "bad_item"))
+
+
+def _histograms_fields(text: Column) -> tuple[list[Column], Column]:
+    has_tab, label, num = _before_after_last(text, "\t")
+    n = parse_int(java_trim(num), low=0)
+    signature = F.filter(F.split(F.coalesce(label, F.lit("")), ",", -1), lambda x: x != "")
+    fault = _first_fault((has_tab, "no_tab"), (n.isNotNull(), "bad_count"))
+    return [signature.alias("signature"), n.alias("n_docs")], fault
+
+
 def parse_counts(stage_lines: DataFrame, largest: int = MAX_INT) -> Parsed:
     """Saved counts as ``run_id, doc_id, keyword, n``.
 
@@ -90,21 +141,8 @@ def parse_counts(stage_lines: DataFrame, largest: int = MAX_INT) -> Parsed:
     ``largest``: archived runs counted in 32 bits.  Repeats of a
     ``(run_id, doc_id, keyword)`` keep the largest ``N``.
     """
-    rows = clean_lines(stage_lines, ["counts"])
-    has_tab, key, num = _before_after_last(F.col("text"), "\t")
-    has_slash, doc, kw = _before_after_last(key, "/")
-    n = parse_int(java_trim(num), high=largest)
-    rows = rows.select("*", doc.alias("doc_id"), kw.alias("keyword"), n.alias("n"))
-    reason = (
-        F.when(~has_tab, "no_tab")
-        .when(~has_slash, "no_slash")
-        .when(F.col("keyword") == "", "empty_keyword")
-        .otherwise("bad_count")
-    )
-    ok = has_tab & has_slash & (F.col("keyword") != "") & F.col("n").isNotNull()
-    good, bad = _split(ok, rows, reason)
-    good = good.groupBy("run_id", "doc_id", "keyword").agg(F.max("n").alias("n"))
-    return Parsed(good, bad)
+    good, bad = _split(clean_lines(stage_lines, ["counts"]), *_counts_fields(F.col("text"), largest))
+    return Parsed(good.groupBy("run_id", "doc_id", "keyword").agg(F.max("n").alias("n")), bad)
 
 
 def parse_winners(stage_lines: DataFrame, check_count: bool = True) -> Parsed:
@@ -115,16 +153,7 @@ def parse_winners(stage_lines: DataFrame, check_count: bool = True) -> Parsed:
     2147483647; without it only the tab and the ``-`` are required and
     ``n`` may be null.
     """
-    rows = clean_lines(stage_lines, ["winners"])
-    has_tab, first, _ = _before_after_first(F.col("text"), "\t")
-    has_dash, kw, num = _before_after_first(first, "-")
-    n = parse_int(java_trim(num))
-    rows = rows.select("*", kw.alias("keyword"), n.alias("n"))
-    ok = has_tab & F.coalesce(has_dash, F.lit(False))
-    if check_count:
-        ok = ok & F.col("n").isNotNull()
-    reason = F.when(~has_tab, "no_tab").when(~F.coalesce(has_dash, F.lit(False)), "no_dash").otherwise("bad_count")
-    good, bad = _split(ok, rows, reason)
+    good, bad = _split(clean_lines(stage_lines, ["winners"]), *_winners_fields(F.col("text"), check_count))
     return Parsed(good.select("run_id", "part_file", "line_no", "keyword", "n"), bad)
 
 
@@ -136,23 +165,9 @@ def parse_profiles(stage_lines: DataFrame) -> Parsed:
     ``KEYWORD-N`` with a non-empty keyword and ``N`` from 1 to 2147483647,
     else the whole line is bad.  Repeats keep the largest ``N``.
     """
-    rows = clean_lines(stage_lines, ["profiles"])
-    has_tab, doc, items = _before_after_last(F.col("text"), "\t")
-    parsed = F.transform(
-        F.filter(F.split(F.coalesce(items, F.lit("")), ",", -1), lambda x: x != ""),
-        lambda x: F.struct(
-            F.substring_index(x, "-", 1).alias("keyword"),
-            F.when(F.locate("-", x) > 0, parse_int(java_trim(F.substr(x, F.locate("-", x) + 1)))).alias("n"),
-        ),
-    )
-    rows = rows.select("*", doc.alias("doc_id"), parsed.alias("items"))
-    items_ok = F.forall("items", lambda x: x["n"].isNotNull() & (x["keyword"] != ""))
-    ok = has_tab & items_ok
-    reason = F.when(~has_tab, "no_tab").otherwise("bad_item")
-    good, bad = _split(ok, rows, reason)
+    good, bad = _split(clean_lines(stage_lines, ["profiles"]), *_profiles_fields(F.col("text")))
     flat = good.select("run_id", "doc_id", F.inline("items"))
-    flat = flat.groupBy("run_id", "doc_id", "keyword").agg(F.max("n").alias("n"))
-    return Parsed(flat, bad)
+    return Parsed(flat.groupBy("run_id", "doc_id", "keyword").agg(F.max("n").alias("n")), bad)
 
 
 def parse_histograms(stage_lines: DataFrame) -> Parsed:
@@ -162,15 +177,21 @@ def parse_histograms(stage_lines: DataFrame) -> Parsed:
     at commas, empty items dropped.  Repeats keep the largest count.
     """
     rows = clean_lines(stage_lines, ["winner_histogram", "signature_histogram"])
-    has_tab, label, num = _before_after_last(F.col("text"), "\t")
-    n = parse_int(java_trim(num), low=0)
-    sig = F.filter(F.split(F.coalesce(label, F.lit("")), ",", -1), lambda x: x != "")
-    rows = rows.select("*", sig.alias("signature"), n.alias("n_docs"))
-    ok = has_tab & F.col("n_docs").isNotNull()
-    reason = F.when(~has_tab, "no_tab").otherwise("bad_count")
-    good, bad = _split(ok, rows, reason)
-    good = good.groupBy("run_id", "stage", "signature").agg(F.max("n_docs").alias("n_docs"))
-    return Parsed(good, bad)
+    good, bad = _split(rows, *_histograms_fields(F.col("text")))
+    return Parsed(good.groupBy("run_id", "stage", "signature").agg(F.max("n_docs").alias("n_docs")), bad)
+
+
+def checked_lines(stage_lines: DataFrame) -> DataFrame:
+    """Distinct, non-empty saved lines of all stages with ``reason``: why a line is bad, null if good."""
+    text, stage = F.col("text"), F.col("stage")
+    reason = (
+        F.when(stage == "counts", _counts_fields(text)[1])
+        .when(stage == "winners", _winners_fields(text)[1])
+        .when(stage == "profiles", _profiles_fields(text)[1])
+        .otherwise(_histograms_fields(text)[1])
+    )
+    rows = clean_lines(stage_lines, list(STAGE_KINDS))
+    return rows.select("run_id", "stage", "part_file", "line_no", "line", reason.alias("reason"))
 
 
 # ---------------------------------------------------------------- writing
@@ -195,13 +216,14 @@ def profile_lines(profiles: DataFrame, doc: str = "doc_id", keep: tuple[str, ...
     return profiles.select(*keep, doc, line.alias("line"))
 
 
-def histogram_lines(hist: DataFrame, stage: str) -> DataFrame:
-    """``stage, label, line`` for a winner (``keyword``) or signature histogram."""
+def histogram_lines(hist: DataFrame, stage: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep..., stage, label, line`` for a winner (``keyword``) or signature histogram."""
     if "signature" in hist.columns:
         label = F.concat(F.array_join("signature", ","), F.lit(","))
     else:
         label = F.col("keyword")
     return hist.select(
+        *keep,
         F.lit(stage).alias("stage"),
         label.alias("label"),
         F.concat(label, F.lit("\t"), F.col("n_docs").cast("string")).alias("line"),
@@ -235,9 +257,6 @@ def read_text_stage(spark: SparkSession, path: str, stage: str, run_id: int = 0)
     )
 
 
-STAGE_KINDS = ("counts", "winners", "winner_histogram", "profiles", "signature_histogram")
-
-
 def write_stage(df: DataFrame, path: str, kind: str, single_file: bool = False) -> None:
     """Save typed rows as the text of one stage.
 

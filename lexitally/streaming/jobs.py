@@ -30,6 +30,7 @@ from lexitally.functions.keywords import DEFAULT_KEYWORDS, keyword_array
 from lexitally.functions.matching import word_counts
 from lexitally.operators.counting import file_counts
 from lexitally.operators.ranking import dominant_histogram, dominant_keyword
+from lexitally.session import scratch_dir
 from lexitally.sources.store import DOC_FILES_SCHEMA, DOC_LINES_SCHEMA, is_visible, micros_since_epoch
 from lexitally.streaming.snapshots import read_snapshot, upsert, write_snapshot
 
@@ -81,16 +82,18 @@ def counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
 def counts_upsert(spark: SparkSession, files: DataFrame, lines: DataFrame, state_dir: str) -> DataFrame:
     """Merge the listing day by day (UTC day of ``arrived_at``, in order); returns the final table.
 
-    Counts of every file version are computed once and checkpointed; each
-    daily merge then joins only that day's listing rows against them.
+    Counts of every file version are computed once and written by the day on
+    which the version arrived, so each merge reads the counts of its own day only.
     """
-    counts = version_file_counts(lines).checkpoint(eager=True)
-    days = [
-        r["day"]
-        for r in files.select(F.to_date("arrived_at").alias("day")).distinct().orderBy("day").collect()
-    ]
+    dated = files.withColumn("day", F.to_date("arrived_at"))
+    by_day = version_file_counts(lines).join(dated.select("file_id", "day").distinct(), "file_id")
+    path = scratch_dir(spark, "version-counts")
+    by_day.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    counts = spark.read.schema("file_id bigint, keyword string, n bigint, day date").parquet(path)
+    days = [r["day"] for r in dated.select("day").distinct().orderBy("day").collect()]
     for i, day in enumerate(days):
-        merge_listing(spark, state_dir, files.where(F.to_date("arrived_at") == F.lit(day)), counts, i)
+        of_day = F.col("day") == F.lit(day)
+        merge_listing(spark, state_dir, dated.where(of_day), counts.where(of_day).drop("day"), i)
     return counts_table(spark, state_dir)
 
 
@@ -187,7 +190,10 @@ def stream_dominant_histogram(
     The listing stream keeps ``versions`` (newest version per path), the
     line stream keeps ``file_counts`` (hits per file version, copies
     dropped); after each micro-batch of either, the histogram is recomputed
-    from both and saved as a snapshot.  Returns the final histogram.
+    from both and saved as a snapshot.  Processes what is there and stops; run
+    again after more files arrive, it resumes from ``checkpoint_dir``, and newer
+    versions and tombstones retract the winners of documents counted before.
+    Returns the current histogram.
     """
     def on_listing(df: DataFrame, bid: int) -> None:
         newest = df.groupBy("path").agg(
