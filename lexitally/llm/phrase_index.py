@@ -154,4 +154,4 @@ def drop_leaks(docs: DataFrame, items: DataFrame, size: int = 10, item_col: str
     texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
     leaks = find_leaks(texts, items.withColumnRenamed(text_col, "text"), size, "key", item_col)
     keys = stored(leaks.where("n_hit > 0").select(F.col("doc_id").alias("leaked_text")).distinct(), "leaked-texts")
-    return docs.join(keys, key == F.col("leaked_text"), "left_anti")
+    return docs.join(keys, key == keys["leaked_text"], "left_anti")
