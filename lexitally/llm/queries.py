@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lexitally.llm import (
     byte_bpe,
+    language_model,
     licenses,
     personal_data,
     phrase_index,
@@ -144,3 +145,12 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability and perplexity of every document under a model of six sevenths of them."""
+    docs = table(spark, folder, "documents")
+    out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    model = language_model.train_kneser_ney(docs.where(~out))
+    scored = docs.select("doc_id", out.alias("held_out"), model.score(F.col("text")).alias("s")).select("doc_id", "held_out", "s.*")
+    return scored.select("*", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))
