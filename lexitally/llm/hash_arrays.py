@@ -28,45 +28,58 @@ def _block(keys: np.ndarray, values: list[np.ndarray]) -> bytes:
     return b"".join(part + bytes(-len(part) % 8) for part in parts)
 
 
+class Sums:
+    """Values added up by key, as ascending keys and arrays of sums.
+
+    Added rows wait until they are as many as the keys, so that all merges together take little more than one sort.
+    """
+
+    def __init__(self):
+        self.waiting: list[list[np.ndarray]] = []
+        self.rows = self.keys = 0
+
+    def add(self, columns: list[np.ndarray]) -> None:
+        self.waiting.append(columns)
+        self.rows += len(columns[0])
+        if self.rows > 2 * self.keys + BLOCK_ROWS:
+            self.merged()
+
+    def merged(self) -> list[np.ndarray]:
+        key, *values = (np.concatenate(column) for column in zip(*self.waiting, strict=True))
+        order = np.argsort(key)
+        key = key[order]
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        self.waiting = [[key[first], *(np.add.reduceat(v[order], first) for v in values)]]
+        self.rows = self.keys = len(first)
+        return self.waiting[0]
+
+
 def write_arrays(
-    rows: DataFrame, path: str, finish: Callable[[list[np.ndarray]], list[np.ndarray]]
+    rows: DataFrame, n_shards: int, path: str, finish: Callable[[list[np.ndarray]], list[np.ndarray]]
 ) -> None:
     """Write ``shard, key, values...`` as blocks; the values of equal keys are added up.
 
-    Shards are ranges of keys, in order; a shard is sorted and merged by one task, as a stream.
-    ``finish`` makes the stored values of a block from the sums.
+    Shards, from 0 to ``n_shards - 1``, are ranges of keys.  One task merges a shard in memory, so there
+    should be enough of them.  ``finish`` makes the stored values of a block from the sums.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[list[np.ndarray]] = []
-
-        def blocks(last: bool) -> Iterator[pa.RecordBatch]:
-            shard, key, *values = (np.concatenate(column) for column in zip(*waiting, strict=True))
-            first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-            # The last key may go on in the next batch.
-            done = len(first) if last else len(first) - 1
-            rest = len(key) if last else first[-1]
-            waiting[:] = [[column[rest:] for column in (shard, key, *values)]]
-            if not done:
-                return
-            sums = [np.add.reduceat(v[:rest], first[:done]) for v in values]
-            shard, key = shard[first[:done]], key[first[:done]]
-            borders = [0, *(np.flatnonzero(shard[1:] != shard[:-1]) + 1), done]
-            for low, high in zip(borders, borders[1:], strict=False):
-                block = _block(key[low:high], finish([s[low:high] for s in sums]))
+        shards: dict[int, Sums] = {}
+        for batch in batches:
+            shard, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            for one in np.unique(shard).tolist():
+                own = shard == one
+                shards.setdefault(one, Sums()).add([column[own] for column in columns])
+        while shards:
+            key, *sums = shards.popitem()[1].merged()
+            for low in range(0, len(key), BLOCK_ROWS):
+                some = slice(low, low + BLOCK_ROWS)
+                block = _block(key[some], finish([s[some] for s in sums]))
                 yield pa.RecordBatch.from_arrays([pa.array([block], pa.binary())], ["block"])
 
-        for batch in batches:
-            if len(batch):
-                waiting.append([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-            if sum(len(columns[0]) for columns in waiting) >= BLOCK_ROWS:
-                yield from blocks(last=False)
-        if waiting:
-            yield from blocks(last=True)
-
-    ordered = rows.repartition("shard").sortWithinPartitions("shard", "key")
+    dealt = rows.repartitionById(n_shards, F.col("shard").cast("int"))
     # The text writer stores a string's bytes as they are, on any file system that Spark knows.
-    blocks = ordered.mapInArrow(pack, "block binary").select(F.col("block").cast("string"))
+    blocks = dealt.mapInArrow(pack, "block binary").select(F.col("block").cast("string"))
     blocks.write.option("lineSep", SEPARATOR).text(path)
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.llm.common import stored
-from lexitally.llm.hash_arrays import HashArrays, share, write_arrays
+from lexitally.llm.hash_arrays import HashArrays, Sums, share, write_arrays
 from lexitally.session import scratch_dir
 
 #: Stands behind the last word of a text, and thus before the first; no word holds a blank.
@@ -39,6 +39,10 @@ END = b" "
 END_HASH = np.array([xxhash.xxh64_intdigest(END)], np.uint64).view(np.int64)[0]
 #: Characters of texts that are worked on together.
 BATCH_CHARS = 4_000_000
+#: Different words that a task counts before it passes them on.
+HELD_WORDS = 4_000_000
+#: Bytes of text whose words or pairs one task merges.
+SHARD_BYTES = 64 * 1024 * 1024
 
 
 def batches_of(texts: list[str | None]) -> Iterator[list[str]]:
@@ -91,26 +95,34 @@ def _counted(columns: list[np.ndarray], names: tuple[str, ...]) -> pa.RecordBatc
     return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], list(names))
 
 
-def count_words(texts: DataFrame, path: str) -> None:
+def count_words(texts: DataFrame, n_shards: int, path: str) -> None:
     """Write the words of ``text`` with their running totals."""
-    n_shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Sums()
+
+        def known() -> pa.RecordBatch:
+            hashes, n = found.merged()
+            shard = ((hashes.astype(np.float64) / 2**64 + 0.5) * n_shards).astype(np.int64)
+            return _counted([np.minimum(shard, n_shards - 1), hashes, n], ("shard", "key", "n"))
+
         for batch in batches:
             for some in batches_of(batch[0].to_pylist()):
                 hashes, at, _ = tokens(some)
-                shard = ((hashes.astype(np.float64) / 2**64 + 0.5) * n_shards).astype(np.int64)
-                yield _counted([shard, hashes, np.bincount(at, minlength=len(hashes))], ("shard", "key", "n"))
+                found.add([hashes, np.bincount(at, minlength=len(hashes))])
+                if found.keys > HELD_WORDS:
+                    yield known()
+                    found = Sums()
+        if found.rows:
+            yield known()
 
-    write_arrays(texts.mapInArrow(count, "shard long, key long, n long"), path, lambda sums: [np.cumsum(sums[0])])
+    write_arrays(texts.mapInArrow(count, "shard long, key long, n long"), n_shards, path, lambda sums: [np.cumsum(sums[0])])
 
 
-def count_pairs(texts: DataFrame, words: str, path: str) -> None:
+def count_pairs(texts: DataFrame, n_shards: int, words: str, path: str) -> None:
     """Write all pairs of neighbouring words with their counts.
 
     A shard holds as many tokens as any other: the followers of a frequent word are split by their numbers.
     """
-    n_shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Words(words)
@@ -124,9 +136,9 @@ def count_pairs(texts: DataFrame, words: str, path: str) -> None:
                 first = np.searchsorted(number, keys >> 32)  # every word is known here
                 place = before[first] + frequency[first] * ((keys & 0xFFFFFFFF) / len(known))
                 shard = (place * (n_shards / known.tokens_ahead[-1])).astype(np.int64)
-                yield _counted([shard, keys, n], ("shard", "key", "n"))
+                yield _counted([np.minimum(shard, n_shards - 1), keys, n], ("shard", "key", "n"))
 
-    write_arrays(texts.mapInArrow(count, "shard long, key long, n long"), path, lambda sums: [sums[0].astype("<f4")])
+    write_arrays(texts.mapInArrow(count, "shard long, key long, n long"), n_shards, path, lambda sums: [sums[0].astype("<f4")])
 
 
 def discounts(n: list[int]) -> np.ndarray:
@@ -215,9 +227,11 @@ def train_kneser_ney(docs: DataFrame, text_col: str = "text") -> KneserNey:
     """
     spark, path = docs.sparkSession, scratch_dir(docs.sparkSession, "language-model")
     texts = docs.select(F.col(text_col).alias("text"))
-    count_words(texts, f"{path}/words")
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    n_shards = 1 + size // SHARD_BYTES
+    count_words(texts, n_shards, f"{path}/words")
     words = share(spark, f"{path}/words")
-    count_pairs(texts, words, f"{path}/pairs")
+    count_pairs(texts, n_shards, words, f"{path}/pairs")
     pairs = share(spark, f"{path}/pairs")
 
     def frequencies(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -250,8 +264,7 @@ def train_kneser_ney(docs: DataFrame, text_col: str = "text") -> KneserNey:
     unknown = left_alone / (n_words + 1)
     taken = F.element_at(F.array(*map(F.lit, discount_alone.tolist())), F.least(b, F.lit(3)).cast("int") + 1)
     left = F.col("one") * float(discount[1]) + F.col("two") * float(discount[2]) + F.col("more") * float(discount[3])
-    n_shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shard = F.floor(F.col("word") * n_shards / max(n_words, 1))
     weights = near.select(shard.alias("shard"), F.col("word").alias("key"), left.alias("left"), ((b - taken) / max(n_pairs, 1) + unknown).alias("alone"))
-    write_arrays(weights, f"{path}/weights", lambda sums: [v.astype("<f4") for v in sums])
+    write_arrays(weights, n_shards, f"{path}/weights", lambda sums: [v.astype("<f4") for v in sums])
     return KneserNey(words, pairs, share(spark, f"{path}/weights"), discount, unknown)

@@ -58,6 +58,7 @@ class PlainModel:
 def test_scores_equal_plain_counting(spark, monkeypatch, block_rows):
     monkeypatch.setattr(hash_arrays, "BLOCK_ROWS", block_rows)
     monkeypatch.setattr(language_model, "BATCH_CHARS", 2_000)
+    monkeypatch.setattr(language_model, "SHARD_BYTES", 10 * block_rows)
     docs = documents(spark)
     training = docs.where("doc_id is null or doc_id % 3 != 0")
     model = language_model.train_kneser_ney(training)
