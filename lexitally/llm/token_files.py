@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from lexitally.llm.common import LETTERS, NUMBERS, SPACES, byte_letters
 
 #: Texts from which the shared dictionary is trained; they only steer compression.
-DICTIONARY_TEXTS, DICTIONARY_BYTES = 1_000, 64 * 1024
+DICTIONARY_TEXTS, DICTIONARY_CHARS, DICTIONARY_BYTES = 1_000, 10_000, 64 * 1024
 SHARD_BYTES = 1024 * 1024
 #: Pieces that a worker remembers before it starts afresh.
 REMEMBERED = 300_000
@@ -44,6 +44,10 @@ SHARD_SCHEMA = (
 WORD_PATTERN = rf"'(?:s|t|re|ve|m|ll|d)|[{LETTERS}]+|[{NUMBERS}]|[^{SPACES}{LETTERS}{NUMBERS}]+"
 
 
+#: Capitals below U+0250 whose small letters lie beyond, where that pattern does not know them.
+FAR_CAPITALS = "".join(c for c in map(chr, range(0x250)) if max(c.lower()) >= "\u0250")
+
+
 class WordEncoder:
     """Serialises texts to little-endian ids with a lower-casing word tokenizer.
 
@@ -61,7 +65,7 @@ class WordEncoder:
         self._end = np.array([end_id], self.dtype).tobytes()
         self._model, self._letters = self._tokenizer.model, byte_letters()
         special = [re.escape(t["content"]) for t in json.loads(tokenizer_json)["added_tokens"]]
-        self._whole = re.compile("|".join(["[\u0250-\U0010ffff]", *special])).search
+        self._whole = re.compile("|".join([f"[\u0250-\U0010ffff{FAR_CAPITALS}]", *special])).search
         self._cut = re.compile(WORD_PATTERN).findall
         self._known: dict[str, bytes] = {}
 
@@ -132,11 +136,13 @@ SHARD_ARROW = pa.schema(
 
 
 def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int, text_col: str) -> bytes:
-    """A zstandard dictionary from the id arrays of up to ``DICTIONARY_TEXTS`` texts.
+    """A zstandard dictionary from the id arrays of ``DICTIONARY_TEXTS`` texts, drawn by hash.
 
+    It only steers compression, so at most ``DICTIONARY_CHARS`` characters of a text are used.
     Fewer texts than zstandard can train from give an empty dictionary.
     """
-    texts = [row[0] for row in docs.select(F.col(text_col)).limit(DICTIONARY_TEXTS).collect()]
+    drawn = docs.select(F.left(F.col(text_col), F.lit(DICTIONARY_CHARS)).alias("text")).orderBy(F.xxhash64("text"))
+    texts = [row[0] for row in drawn.limit(DICTIONARY_TEXTS).collect()]
     samples = WordEncoder(tokenizer_json, end_id)(texts) if texts else []
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()

@@ -57,6 +57,17 @@ def test_matrix_and_heap_merge_alike():
     assert bpe.merge(pieces) == [bpe._merge_long(piece) for piece in pieces]
 
 
+def test_word_ids_equal_the_library_for_every_latin_character():
+    path = tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read(), 2)
+    texts = [text for c in map(chr, range(0x250)) for text in (c, f"a{c}b", f"{c}{c} X{c} 1{c}")]
+    texts += ["ƏLIYEV PROSPEKTI", "Straße ŒUVRE ǅungla"]
+    for text, ids in zip(texts, encoder(texts), strict=True):
+        assert np.frombuffer(ids, encoder.dtype).tolist() == [*library.encode(text, add_special_tokens=False).ids, 2], repr(text)
+
+
 def test_token_files_round_trip(spark):
     docs = documents(spark)
     path, tokenizer = scratch_dir(spark, "tokens"), tokenizer_file("word_bpe_49k.json")
