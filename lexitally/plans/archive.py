@@ -62,24 +62,30 @@ def _eligible(store: Store, job: str, need: str, absent: list[str]) -> DataFrame
 # ---------------------------------------------------------------- loading
 
 
-def saved_counts(spark: SparkSession, store_dir: str) -> DataFrame:
-    """``run_id, doc_id, keyword, n`` from saved counts lines."""
-    return parse_counts(Store(spark, store_dir).stage_lines).good
+def _good(spark: SparkSession, parsed: Parsed, quarantine_dir: str | None) -> DataFrame:
+    """The good rows; bad lines and their reasons are saved as Parquet, by default in a new shared folder."""
+    parsed.bad.write.mode("errorifexists").parquet(quarantine_dir or scratch_dir(spark, "quarantine"))
+    return parsed.good
 
 
-def saved_winners(spark: SparkSession, store_dir: str) -> DataFrame:
-    """``run_id, part_file, line_no, keyword, n`` from saved winners lines."""
-    return parse_winners(Store(spark, store_dir).stage_lines).good
+def saved_counts(spark: SparkSession, store_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """``run_id, doc_id, keyword, n`` from saved counts lines; bad lines are set aside."""
+    return _good(spark, parse_counts(Store(spark, store_dir).stage_lines), quarantine_dir)
 
 
-def saved_profiles(spark: SparkSession, store_dir: str) -> DataFrame:
-    """``run_id, doc_id, keyword, n`` from saved profile lines."""
-    return parse_profiles(Store(spark, store_dir).stage_lines).good
+def saved_winners(spark: SparkSession, store_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """``run_id, part_file, line_no, keyword, n`` from saved winners lines; bad lines are set aside."""
+    return _good(spark, parse_winners(Store(spark, store_dir).stage_lines), quarantine_dir)
 
 
-def saved_histograms(spark: SparkSession, store_dir: str) -> DataFrame:
-    """``run_id, stage, signature, n_docs`` from saved histograms."""
-    return parse_histograms(Store(spark, store_dir).stage_lines).good
+def saved_profiles(spark: SparkSession, store_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """``run_id, doc_id, keyword, n`` from saved profile lines; bad lines are set aside."""
+    return _good(spark, parse_profiles(Store(spark, store_dir).stage_lines), quarantine_dir)
+
+
+def saved_histograms(spark: SparkSession, store_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """``run_id, stage, signature, n_docs`` from saved histograms; bad lines are set aside."""
+    return _good(spark, parse_histograms(Store(spark, store_dir).stage_lines), quarantine_dir)
 
 
 def quarantined_lines(spark: SparkSession, store_dir: str) -> DataFrame:

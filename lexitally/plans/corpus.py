@@ -8,14 +8,14 @@ matching for winners and substring matching for orderings.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.keywords import DEFAULT_KEYWORDS
 from lexitally.functions.matching import letter_token_count, letter_tokens, whitespace_tokens, word_counts
-from lexitally.operators.counting import corpus_counts, file_token_counts
+from lexitally.operators.counting import corpus_counts
 from lexitally.operators.ranking import (
     dominant_histogram,
     dominant_keyword,
@@ -25,10 +25,13 @@ from lexitally.operators.ranking import (
     signature_histogram,
     tie_details,
 )
+from lexitally.session import scratch_dir
 from lexitally.sources.store import (
     Store,
+    corpus_lines,
     corpus_scan,
     current_files,
+    ignored_line_counts,
     redelivery_audit,
     skipped_files,
     spread,
@@ -56,9 +59,14 @@ def _keyword_frame(spark: SparkSession, keywords: Sequence[str]) -> DataFrame:
 # ---------------------------------------------------------------- the corpus
 
 
-def scan(spark: SparkSession, store_dir: str) -> DataFrame:
-    """One row per physical line of the corpus (see ``corpus_scan``)."""
+def scan(spark: SparkSession, store_dir: str, report_dir: str | None = None) -> DataFrame:
+    """One row per physical line of the corpus (see ``corpus_scan``).
+
+    What it ignores is counted and saved as one row of JSON in ``report_dir``, by default a new
+    folder in the shared one.
+    """
     s = _store(spark, store_dir)
+    ignored_line_counts(s.files, s.lines).coalesce(1).write.json(report_dir or scratch_dir(spark, "ignored-lines"))
     return corpus_scan(s.files, s.lines)
 
 
@@ -86,20 +94,26 @@ def consuming_substring_counts(spark: SparkSession, store_dir: str) -> DataFrame
     return substring_counts_of(_store(spark, store_dir))
 
 
+def token_counts_of(files: DataFrame, lines: DataFrame, tokens: Callable[[Column], Column]) -> DataFrame:
+    """``doc_id, token, n`` of the corpus; ``tokens`` maps a text column to an array.
+
+    Lines of other versions go before the shuffle that drops re-delivered copies.  It deals
+    lines out by file and number, so a huge file is shared by many tasks.
+    """
+    found = corpus_lines(files, lines).select("doc_id", F.explode(tokens(F.col("text"))).alias("token"))
+    return found.groupBy("doc_id", "token").agg(F.count("*").alias("n"))
+
+
 def letter_token_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     """``doc_id, token, n``: every lower-cased ASCII letter run per document."""
     s = _store(spark, store_dir)
-    per_file = file_token_counts(s.lines, letter_tokens)
-    docs = current_files(s.files).select("file_id", "doc_id")
-    return per_file.join(docs, "file_id").select("doc_id", "token", "n")
+    return token_counts_of(s.files, s.lines, letter_tokens)
 
 
 def whitespace_token_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     """``doc_id, token, n``: lower-cased white-space tokens, punctuation kept."""
     s = _store(spark, store_dir)
-    per_file = file_token_counts(strip_first_line_bom(s.lines), whitespace_tokens)
-    docs = current_files(s.files).select("file_id", "doc_id")
-    return per_file.join(docs, "file_id").select("doc_id", "token", "n")
+    return token_counts_of(s.files, strip_first_line_bom(s.lines), whitespace_tokens)
 
 
 def line_statistics(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -376,15 +390,12 @@ def approx_distinct_tokens_per_doc(spark: SparkSession, store_dir: str, rsd: flo
 def approx_top_tokens(spark: SparkSession, store_dir: str, k: int = 100) -> DataFrame:
     """``token, n``: the ``k`` most frequent letter tokens of the corpus.
 
-    Counts are exact (per-file token counts over distinct lines, summed over
-    the corpus documents with partial aggregation, which absorbs hot tokens
-    map-side), so they meet any approximation bound; the top-k is a bounded
+    Counts are exact (partial aggregation absorbs hot tokens map-side), so they meet any approximation bound; the top-k is a bounded
     ``TakeOrderedAndProject``.
     """
     s = _store(spark, store_dir)
-    docs = current_files(s.files).select("file_id")
-    per_file = file_token_counts(s.lines, letter_tokens).join(docs, "file_id")
-    counts = per_file.groupBy("token").agg(F.sum("n").alias("n"))
+    found = corpus_lines(s.files, s.lines).select(F.explode(letter_tokens("text")).alias("token"))
+    counts = found.groupBy("token").agg(F.count("*").alias("n"))
     return counts.orderBy(F.desc("n"), F.asc("token")).limit(k)
 
 

@@ -43,8 +43,7 @@ def multi_set_word_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     lines = spread(s.lines.select("file_id", "line_no", "text"))
     per_file = file_counts(lines, every, "word")
     per_file = per_file.withColumn("keyword", F.element_at(keyword_array(every), F.col("k") + 1))
-    # The list table is a parameter checked in size by valid_lists.
-    per_set = per_file.join(F.broadcast(membership), "keyword")
+    per_set = per_file.join(membership, "keyword")
     return _attach_docs(per_set, s.files).select("set_id", "doc_id", "keyword", "n")
 
 
@@ -68,7 +67,7 @@ def multi_set_substring_counts(spark: SparkSession, store_dir: str) -> DataFrame
     hits = substring_hits(lines, ["file_id", "line_no"], "text", [ks for _, ks in lists])
     per_line = hits.groupBy("file_id", "line_no", "list", "k").agg(F.max("n").alias("n"))
     per_file = per_line.groupBy("file_id", "list", "k").agg(F.sum("n").alias("n"))
-    per_set = per_file.join(F.broadcast(names), ["list", "k"])
+    per_set = per_file.join(names, ["list", "k"])
     return _attach_docs(per_set, s.files).select("set_id", "doc_id", "keyword", "n")
 
 

@@ -883,3 +883,55 @@ DIRECTORY_SAME_RANK_REPORT_SQL = f"""{_SUBSTRING}
 SELECT cur.root, sig.signature, count(*)::BIGINT AS n_docs
 FROM sig JOIN cur ON cur.path = sig.doc_id GROUP BY cur.root, sig.signature
 """
+
+KEYWORD_SUGGESTIONS_SQL = f"""
+WITH {_CORPUS},
+won AS (SELECT doc_id, keyword FROM ({DOMINANT_KEYWORD_SQL})),
+held AS (
+  SELECT DISTINCT doc_id, keyword, word FROM words JOIN won USING (doc_id)
+  WHERE word NOT IN ('', 'education', 'politics', 'sports', 'agriculture')
+),
+inside AS (SELECT keyword, word, count(*)::HUGEINT AS a FROM held GROUP BY ALL),
+anywhere AS (SELECT word, count(*)::HUGEINT AS t FROM held GROUP BY ALL),
+sizes AS (SELECT keyword, count(*)::HUGEINT AS n_in, (SELECT count(*) FROM won) - count(*) AS n_out FROM won GROUP BY keyword),
+rated AS (
+  SELECT *, a * greatest(n_out, 1) - (t - a) * n_in AS lead FROM inside JOIN anywhere USING (word) JOIN sizes USING (keyword)
+)
+SELECT keyword, place, word, a / n_in AS share_in, CASE WHEN n_out > 0 THEN (t - a) / n_out ELSE 0 END AS share_out FROM (
+  SELECT *, row_number() OVER (PARTITION BY keyword ORDER BY lead DESC, word) AS place FROM rated WHERE lead > 0
+) WHERE place <= 20
+"""
+
+KEYWORD_LIST_SEARCH_SQL = f"""
+WITH {_CORPUS},
+sets AS (
+  SELECT DISTINCT set_id, lower(keyword) AS word FROM keyword_sets
+  WHERE mode IN ('word', 'both') AND set_id IN (SELECT set_id FROM ({KEYWORD_SET_VALIDATION_SQL}) WHERE valid)
+),
+placed AS (
+  SELECT path AS doc_id, line_no,
+         unnest(string_split(lower(regexp_replace(lines.text, '[^A-Za-z]+', ' ', 'g')), ' ')) AS word
+  FROM lines JOIN cur USING (file_id) WHERE text IS NOT NULL
+),
+counts AS (SELECT doc_id, word, count(*) AS n, min(line_no) AS first_line FROM placed WHERE word <> '' GROUP BY ALL),
+sizes AS (SELECT doc_id, sum(n) AS w FROM counts GROUP BY ALL),
+spread AS (SELECT word, count(*) AS d FROM counts GROUP BY ALL)
+SELECT set_id, doc_id, count(*)::INT AS matched, min(first_line) AS first_line,
+       sum(n / w * ln((SELECT count(*) FROM sizes) / d)) AS score
+FROM sets JOIN counts USING (word) JOIN sizes USING (doc_id) JOIN spread USING (word) GROUP BY set_id, doc_id
+"""
+
+VOCABULARY_SQL = f"""
+WITH {_CORPUS},
+held AS (
+  SELECT DISTINCT root, strftime(modified_at, '%Y-%m') AS month, path AS doc_id, word
+  FROM words JOIN cur ON cur.path = words.doc_id WHERE word <> ''
+)
+SELECT root, month, count(DISTINCT doc_id) AS docs, count(DISTINCT word) AS words
+FROM held GROUP BY GROUPING SETS ((root, month), (root), (month), ()) HAVING count(*) > 0
+"""
+
+ORDERED_WORD_COUNTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY encode(doc_id || '/' || token)) AS position, doc_id || '/' || token || chr(9) || n AS line
+FROM ({LETTER_TOKEN_COUNTS_SQL})
+"""

@@ -55,7 +55,7 @@ def parse_int(c: Column, low: int = 1, high: int = MAX_INT) -> Column:
 def clean_lines(stage_lines: DataFrame, stages: list[str]) -> DataFrame:
     """Rows of the given stages, re-deliveries dropped, trailing CR removed, empty lines skipped."""
     rows = stage_lines.where(F.col("stage").isin(*stages)).dropDuplicates(STAGE_KEYS)
-    rows = rows.withColumn("text", F.regexp_replace("line", "\r$", ""))
+    rows = rows.withColumn("text", F.regexp_replace("line", r"\r\z", ""))
     return rows.where(F.col("text") != "")
 
 
@@ -103,31 +103,31 @@ def _counts_fields(text: Column, largest: int = MAX_INT) -> tuple[list[Column],
     return [doc.alias("doc_id"), keyword.alias("keyword"), n.alias("n")], fault
 
 
-def _winners_fields(text: Column, check_count: bool = True) -> tuple[list[Column], Column]:
+def _winners_fields(text: Column, check_count: bool = True, largest: int = MAX_INT) -> tuple[list[Column], Column]:
     has_tab, first, _ = _before_after_first(text, "\t")
     has_dash, keyword, num = _before_after_first(first, "-")
-    n = parse_int(java_trim(num))
+    n = parse_int(java_trim(num), high=largest)
     count_ok = n.isNotNull() if check_count else F.lit(True)
     fault = _first_fault((has_tab, "no_tab"), (has_dash, "no_dash"), (count_ok, "bad_count"))
     return [keyword.alias("keyword"), n.alias("n")], fault
 
 
-def _profiles_fields(text: Column) -> tuple[list[Column], Column]:
+def _profiles_fields(text: Column, largest: int = MAX_INT) -> tuple[list[Column], Column]:
     has_tab, doc, listed = _before_after_last(text, "\t")
     items = F.transform(
         F.filter(F.split(F.coalesce(listed, F.lit("")), ",", -1), lambda x: x != ""),
         lambda x: F.struct(
             F.substring_index(x, "-", 1).alias("keyword"),
-            F.when(F.locate("-", x) > 0, parse_int(java_trim(F.substr(x, F.locate("-", x) + 1)))).alias("n"),
+            F.when(F.locate("-", x) > 0, parse_int(java_trim(F.substr(x, F.locate("-", x) + 1)), high=largest)).alias("n"),
         ),
     )
     items_ok = F.forall(items, lambda x: x["n"].isNotNull() & (x["keyword"] != ""))
     return [doc.alias("doc_id"), items.alias("items")], _first_fault((has_tab, "no_tab"), (items_ok, "bad_item"))
 
 
-def _histograms_fields(text: Column) -> tuple[list[Column], Column]:
+def _histograms_fields(text: Column, largest: int = MAX_INT) -> tuple[list[Column], Column]:
     has_tab, label, num = _before_after_last(text, "\t")
-    n = parse_int(java_trim(num), low=0)
+    n = parse_int(java_trim(num), low=0, high=largest)
     signature = F.filter(F.split(F.coalesce(label, F.lit("")), ",", -1), lambda x: x != "")
     fault = _first_fault((has_tab, "no_tab"), (n.isNotNull(), "bad_count"))
     return [signature.alias("signature"), n.alias("n_docs")], fault
@@ -145,39 +145,39 @@ def parse_counts(stage_lines: DataFrame, largest: int = MAX_INT) -> Parsed:
     return Parsed(good.groupBy("run_id", "doc_id", "keyword").agg(F.max("n").alias("n")), bad)
 
 
-def parse_winners(stage_lines: DataFrame, check_count: bool = True) -> Parsed:
+def parse_winners(stage_lines: DataFrame, check_count: bool = True, largest: int = MAX_INT) -> Parsed:
     """Saved winners as ``run_id, part_file, line_no, keyword, n``.
 
     The field before the first tab splits at its first ``-`` into keyword
     and ``N``.  With ``check_count`` ``N`` must be an integer from 1 to
-    2147483647; without it only the tab and the ``-`` are required and
+    ``largest``; without it only the tab and the ``-`` are required and
     ``n`` may be null.
     """
-    good, bad = _split(clean_lines(stage_lines, ["winners"]), *_winners_fields(F.col("text"), check_count))
+    good, bad = _split(clean_lines(stage_lines, ["winners"]), *_winners_fields(F.col("text"), check_count, largest))
     return Parsed(good.select("run_id", "part_file", "line_no", "keyword", "n"), bad)
 
 
-def parse_profiles(stage_lines: DataFrame) -> Parsed:
+def parse_profiles(stage_lines: DataFrame, largest: int = MAX_INT) -> Parsed:
     """Saved profiles flattened to ``run_id, doc_id, keyword, n``.
 
     Items after the last tab are comma separated; empty items are ignored
     (a trailing ``,`` or ``,,`` is normal); every other item must be
-    ``KEYWORD-N`` with a non-empty keyword and ``N`` from 1 to 2147483647,
+    ``KEYWORD-N`` with a non-empty keyword and ``N`` from 1 to ``largest``,
     else the whole line is bad.  Repeats keep the largest ``N``.
     """
-    good, bad = _split(clean_lines(stage_lines, ["profiles"]), *_profiles_fields(F.col("text")))
+    good, bad = _split(clean_lines(stage_lines, ["profiles"]), *_profiles_fields(F.col("text"), largest))
     flat = good.select("run_id", "doc_id", F.inline("items"))
     return Parsed(flat.groupBy("run_id", "doc_id", "keyword").agg(F.max("n").alias("n")), bad)
 
 
-def parse_histograms(stage_lines: DataFrame) -> Parsed:
+def parse_histograms(stage_lines: DataFrame, largest: int = MAX_INT) -> Parsed:
     """Saved winner and signature histograms as ``run_id, stage, signature, n_docs``.
 
-    ``LABEL<TAB>DOCS`` with ``DOCS`` from 0 to 2147483647; the label splits
+    ``LABEL<TAB>DOCS`` with ``DOCS`` from 0 to ``largest``; the label splits
     at commas, empty items dropped.  Repeats keep the largest count.
     """
     rows = clean_lines(stage_lines, ["winner_histogram", "signature_histogram"])
-    good, bad = _split(rows, *_histograms_fields(F.col("text")))
+    good, bad = _split(rows, *_histograms_fields(F.col("text"), largest))
     return Parsed(good.groupBy("run_id", "stage", "signature").agg(F.max("n_docs").alias("n_docs")), bad)
 
 
@@ -285,7 +285,8 @@ def read_stage(spark: SparkSession, path: str, kind: str) -> Parsed:
     ``counts`` and ``profiles`` give ``run_id, doc_id, keyword, n``;
     ``winners`` ``run_id, part_file, line_no, keyword, n``; the histograms
     ``run_id, stage, signature, n_docs`` (``run_id`` is 0 for a single
-    saved location).
+    saved location).  Counts may have 64 bits, as ``write_stage`` saves them;
+    only lines of archived runs are held to 32.
     """
     rows = read_text_stage(spark, path, kind)
     parsers = {
@@ -297,4 +298,4 @@ def read_stage(spark: SparkSession, path: str, kind: str) -> Parsed:
     }
     if kind not in parsers:
         raise ValueError(f"unknown stage {kind!r}; expected one of {STAGE_KINDS}")
-    return parsers[kind](rows)
+    return parsers[kind](rows, largest=MAX_LONG)

@@ -6,7 +6,22 @@ import os
 import duckdb
 import pytest
 
-from lexitally.plans import archive, corpus, multiset, reference_sql, reports, shared, topics, versions
+from lexitally.functions.keywords import DEFAULT_KEYWORDS
+from lexitally.functions.matching import python_substring_counts
+from lexitally.plans import (
+    archive,
+    corpus,
+    multiset,
+    ordered,
+    reference_sql,
+    reports,
+    shared,
+    topics,
+    versions,
+    vocabulary,
+    word_index,
+    words,
+)
 
 TABLES = ["doc_files", "doc_lines", "keyword_sets", "runs", "stage_lines", "topic_labels",
           "documents", "pages", "conversations"]
@@ -71,6 +86,10 @@ CASES = [
     (multiset.multi_set_same_rank_report, reference_sql.MULTI_SET_SAME_RANK_REPORT_SQL),
     (archive.stage_consistency_check, reference_sql.STAGE_CONSISTENCY_CHECK_SQL),
     (corpus.directory_same_rank_report, reference_sql.DIRECTORY_SAME_RANK_REPORT_SQL),
+    (reports.dominant_report, reference_sql.DOMINANT_REPORT_SQL),
+    (reports.same_rank_report, reference_sql.SAME_RANK_REPORT_SQL),
+    (words.keyword_suggestions, reference_sql.KEYWORD_SUGGESTIONS_SQL),
+    (word_index.keyword_list_search, reference_sql.KEYWORD_LIST_SEARCH_SQL),
 ]
 
 
@@ -109,3 +128,56 @@ def test_job_matches_reference_sql(spark, duck, job, sql):
     duck_rows = sorted(tuple(norm(v) for v in r) for r in duck_rows)
     assert len(spark_rows) > 0
     assert spark_rows == duck_rows
+
+
+def test_ordered_counts_are_all_lines_in_order(spark, duck):
+    con, base = duck
+    rows = ordered.ordered_word_counts(spark, base).orderBy("position").collect()
+    expected = con.execute(f"SELECT position, line FROM ({reference_sql.ORDERED_WORD_COUNTS_SQL}) ORDER BY position").fetchall()
+    assert [(r.position, r.line) for r in rows] == expected
+    parts = [r.part for r in rows]
+    assert parts == sorted(parts) and set(parts) == set(range(parts[-1] + 1)) and parts[-1] > 0
+    files = {}
+    for row in rows:
+        files.setdefault(row.line.rsplit("/", 1)[0], set()).add(row.part)
+    assert all(len(some) == 1 for some in files.values())
+
+
+def test_vocabulary_sizes_are_close(spark, duck):
+    con, base = duck
+    exact = {row[:2]: row[2:] for row in con.execute(reference_sql.VOCABULARY_SQL).fetchall()}
+    found = {(r.root, r.month): (r.docs, r.words) for r in vocabulary.vocabulary_rollup(spark, base).collect()}
+    assert found.keys() == exact.keys()
+    for group, (docs, words_there) in exact.items():
+        assert found[group][0] == docs
+        assert found[group][1] == pytest.approx(words_there, rel=0.05)
+
+
+def test_hit_words_add_up_to_the_keywords_hits(spark, duck):
+    con, base = duck
+    rows = words.substring_hit_words(spark, base).collect()
+    hits = {}
+    for row in rows:
+        counts = dict(zip(DEFAULT_KEYWORDS, python_substring_counts(row.word, DEFAULT_KEYWORDS), strict=True))
+        assert counts[row.keyword] > 0 and row.hits % counts[row.keyword] == 0 and row.hits >= row.docs
+        hits[row.keyword] = hits.get(row.keyword, 0) + row.hits
+    sql = f"SELECT keyword, hits FROM ({reference_sql.KEYWORD_DOCUMENT_FREQUENCY_SQL}) WHERE mode = 'substring' AND hits > 0"
+    assert hits == dict(con.execute(sql).fetchall())
+
+
+def test_concordance_shows_every_hit_in_its_place(spark, duck):
+    con, base = duck
+    rows = words.keyword_concordance(spark, base).collect()
+    texts = con.execute("SELECT DISTINCT path, line_no, text FROM doc_lines JOIN doc_files USING (file_id) WHERE text IS NOT NULL").fetchall()
+    whole = {}
+    for path, line_no, text in texts:
+        whole.setdefault((path, line_no), []).append(text)
+    counts = {}
+    for row in rows:
+        start, end = row.start - 1, row.start - 1 + len(row.found)
+        around = (row.before, row.found, row.after)
+        assert around in [(t[max(0, start - 40) : start], t[start:end], t[end : end + 40]) for t in whole[row.doc_id, row.line_no]]
+        assert row.found.lower() == row.keyword
+        counts[row.doc_id, row.keyword] = counts.get((row.doc_id, row.keyword), 0) + 1
+    assert len({(r.doc_id, r.line_no, r.start) for r in rows}) == len(rows)
+    assert counts == {row[:2]: row[2] for row in con.execute(reference_sql.WHOLE_WORD_COUNTS_SQL).fetchall()}
