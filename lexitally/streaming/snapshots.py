@@ -8,9 +8,8 @@ id) rewrites the same snapshot with the same content: the merge is
 idempotent and a stream using it is exactly-once.  A snapshot counts as
 committed once Spark's job commit has written its ``_SUCCESS`` marker.
 
-A table format with MERGE (Delta, Iceberg) would rewrite only changed
-files; these snapshots rewrite the whole table per batch, which is fine
-for tables of one row per path and keyword.
+Every batch rewrites the whole table, so they suit tables of a few rows; larger ones are
+kept as deltas (``lexitally.streaming.deltas``).
 """
 
 from __future__ import annotations
@@ -49,11 +48,3 @@ def write_snapshot(df: DataFrame, table: str, version: int) -> None:
     """Write ``df`` as snapshot ``version`` (replacing an unfinished or repeated attempt)."""
     df.write.mode("overwrite").parquet(f"{table}/v={version:020d}")
 
-
-def upsert(
-    spark: SparkSession, table: str, schema: str, updates: DataFrame, keys: list[str], version: int
-) -> None:
-    """Snapshot ``version`` = previous snapshot with ``updates`` replacing rows of equal ``keys``."""
-    prev = read_snapshot(spark, table, schema, before=version)
-    merged = prev.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*prev.columns))
-    write_snapshot(merged, table, version)

@@ -100,12 +100,8 @@ def test_line_stats_count_null_lines(spark, store):
 
 
 def test_token_counts_count_redelivered_lines_once(spark, store):
-    from lexitally.functions.matching import letter_tokens
-    from lexitally.operators.counting import file_token_counts
-    from lexitally.sources.store import read_table
-
-    lines = read_table(spark, store, "doc_lines")
-    assert (2, "sports", 2) in [tuple(r) for r in file_token_counts(lines, letter_tokens).collect()]
+    rows = corpus.letter_token_counts(spark, store).collect()
+    assert {r.n for r in rows if r.token == "sports" and r.doc_id == f"{HOST}{ROOT}/a"} == {2}
 
 
 def test_ignored_line_counts(spark, store):

@@ -1,9 +1,13 @@
 """Incremental jobs on a few made-up files: retraction, restarts, late lines."""
 
+import random
 from datetime import datetime, timedelta
 
+import numpy as np
+
 from lexitally.sources.store import DOC_FILES_SCHEMA, DOC_LINES_SCHEMA
-from lexitally.streaming import jobs
+from lexitally.streaming import deltas, jobs
+from lexitally.streaming.seen_lines import take_in
 from lexitally.streaming.snapshots import read_snapshot
 
 START = datetime(2024, 1, 1, 0, 30)
@@ -74,8 +78,9 @@ def test_late_lines_are_set_aside_and_windows_emitted_once(spark, scratch):
 
     def run():
         jobs.stream_hourly_hits(spark, f"{scratch}/l", listing, f"{scratch}/state", f"{scratch}/ckpt", files_per_batch=99)
-        schema = "window_start timestamp, keyword string, hits bigint"
-        return [[(r.keyword, r.hits) for r in read_snapshot(spark, f"{scratch}/state/{t}", schema).collect()] for t in ("windows", "emitted")]
+        windows = jobs.hourly_windows(spark, f"{scratch}/state").read().collect()
+        emitted = read_snapshot(spark, f"{scratch}/state/emitted", jobs.WINDOWS_SCHEMA).collect()
+        return [[(r.keyword, r.n) for r in windows], [(r.keyword, r.hits) for r in emitted]]
 
     lines(spark, (1, 1, "sports", limit)).write.parquet(f"{scratch}/l")
     assert run() == [[("sports", 1)], []]
@@ -85,3 +90,33 @@ def test_late_lines_are_set_aside_and_windows_emitted_once(spark, scratch):
         assert windows == [("sports", 1)]
     assert emitted == [("sports", 1)]
     assert {r.line_no for r in spark.read.parquet(f"{scratch}/state/late").collect()} == {2, 3, 4}
+
+
+def test_seen_numbers_are_kept_as_ranges():
+    rnd, seen, ranges = random.Random(2), set(), np.zeros((0, 2), np.int64)
+    for _ in range(200):
+        numbers = np.array(rnd.sample(range(60), rnd.randint(0, 4)), np.int64)
+        new, ranges = take_in(ranges, numbers)
+        assert [n not in seen for n in numbers.tolist()] == new.tolist()
+        seen |= set(numbers.tolist())
+        assert [n for first, last in ranges.tolist() for n in range(first, last + 1)] == sorted(seen)
+        assert all(after[0] > before[1] + 1 for before, after in zip(ranges, ranges[1:]))
+
+
+def test_deltas_fold_and_a_repeated_batch_changes_nothing(spark, scratch, monkeypatch):
+    monkeypatch.setattr(deltas, "FOLD_FROM", 3)
+    table = deltas.DeltaTable(spark, scratch, "k string, n bigint", deltas.added_up("k"))
+
+    def rows():
+        return {row.k: row.n for row in table.read().collect()}
+
+    assert rows() == {}
+    for i in range(8):
+        batch = spark.createDataFrame([("a", 1), (str(i), 2)], table.schema)
+        for _ in range(2):  # the second time as after a restart
+            table.append(batch, f"{i:03d}")
+            assert rows() == {"a": i + 1, **{str(j): 2 for j in range(i + 1)}}
+    base, loose = table._parts()
+    assert base and len(loose) <= 3
+    table.append(spark.createDataFrame([("a", -8)], table.schema), "008")
+    assert "a" not in rows()
