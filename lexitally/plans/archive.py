@@ -16,6 +16,7 @@ from lexitally.functions.keywords import DEFAULT_KEYWORDS
 from lexitally.operators.ranking import (
     dominant_histogram,
     dominant_keyword,
+    keyword_profile,
     rank_signature,
     signature_histogram,
 )
@@ -247,6 +248,40 @@ def stage_consistency_check(spark: SparkSession, store_dir: str) -> DataFrame:
     )
 
 
+def archive_repair(spark: SparkSession, store_dir: str, output_dir: str | None = None) -> DataFrame:
+    """``run_id, signature, saved_docs, right_docs``: each run's saved histogram beside the right one.
+
+    The right one is worked out again from the run's saved counts, if none of their lines is bad.
+    ``output_dir`` (by default a new folder in the shared one) gets the right ``winners`` or ``profiles``
+    and histogram of each run, in ``<stage>/run_id=<id>/``, and in ``unrepaired`` the runs with
+    bad counts lines.  The saved stages are only read.
+    """
+    s, out = Store(spark, store_dir), _output(spark, output_dir)
+    is_dominant = F.col("job") == "dominant"
+    own = F.when(is_dominant, F.col("has_winner_histogram")).otherwise(F.col("has_signature_histogram"))
+    runs = s.runs.join(stages_saved(s.stage_lines), "run_id").where(own).select("run_id", "job")
+    parsed = parse_counts(s.stage_lines)
+    spoiled = parsed.bad.groupBy("run_id").agg(F.count("*").alias("bad_lines"))
+    runs.join(spoiled, "run_id").write.mode("errorifexists").parquet(f"{out}/unrepaired")
+    counts = parsed.good.join(runs, "run_id").join(spoiled, "run_id", "left_anti").checkpoint()
+
+    winners = dominant_keyword(counts.where(is_dominant), keys=("run_id",)).checkpoint()
+    _save_by_run(winner_lines(winners, keep=("run_id",)), "doc_id", f"{out}/winners")
+    won = _save_histogram(dominant_histogram(winners, keys=("run_id",)), "winner_histogram", out)
+    ranked = counts.where(~is_dominant)
+    _save_by_run(profile_lines(keyword_profile(ranked, keys=("run_id",)), keep=("run_id",)), "doc_id", f"{out}/profiles")
+    orders = _save_histogram(signature_histogram(rank_signature(ranked, keys=("run_id",)), keys=("run_id",)), "signature_histogram", out)
+
+    right = won.select("run_id", F.array("keyword").alias("signature"), "n_docs").union(orders)
+    stage = F.when(is_dominant, "winner_histogram").otherwise("signature_histogram").alias("stage")
+    repaired = counts.select("run_id", stage).distinct()
+    saved = parse_histograms(s.stage_lines).good.join(repaired, ["run_id", "stage"], "left_semi")
+    both = saved.select("run_id", "signature", F.col("n_docs").alias("saved_docs")).join(
+        right.withColumnRenamed("n_docs", "right_docs"), ["run_id", "signature"], "full"
+    )
+    return both.select("run_id", "signature", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("saved_docs", "right_docs")])
+
+
 def combined_archive_dominant_report(spark: SparkSession, store_dir: str) -> DataFrame:
     """``keyword, n_docs, archived_docs``: the corpus plus successful archived runs.
 

@@ -935,3 +935,31 @@ ORDERED_WORD_COUNTS_SQL = f"""
 SELECT row_number() OVER (ORDER BY encode(doc_id || '/' || token)) AS position, doc_id || '/' || token || chr(9) || n AS line
 FROM ({LETTER_TOKEN_COUNTS_SQL})
 """
+
+ARCHIVE_REPAIR_SQL = f"""
+{_COUNTS_LINES},
+spoiled AS (
+  SELECT run_id FROM c WHERE NOT has_tab OR NOT contains(key, '/')
+  UNION SELECT run_id FROM good WHERE keyword = '' OR n IS NULL
+),
+kinds AS (
+  SELECT DISTINCT run_id, stage FROM runs JOIN stage_lines USING (run_id)
+  WHERE stage = CASE job WHEN 'dominant' THEN 'winner_histogram' ELSE 'signature_histogram' END
+    AND run_id IN (SELECT run_id FROM saved) AND run_id NOT IN (SELECT run_id FROM spoiled)
+),
+winners AS (
+  SELECT run_id, [arg_min(keyword, (-n, keyword))] AS signature
+  FROM saved JOIN kinds USING (run_id) WHERE stage = 'winner_histogram' GROUP BY run_id, doc_id
+),
+one_per_count AS (SELECT run_id, doc_id, n, max(keyword) AS keyword FROM saved GROUP BY ALL),
+orders AS (
+  SELECT run_id, list(keyword ORDER BY n) AS signature
+  FROM one_per_count JOIN kinds USING (run_id) WHERE stage = 'signature_histogram' GROUP BY run_id, doc_id
+),
+fixed AS (
+  SELECT run_id, signature, count(*) AS right_docs FROM (FROM winners UNION ALL FROM orders) GROUP BY ALL
+),
+kept AS (SELECT run_id, signature, n_docs AS saved_docs FROM ({PARSE_SAVED_HISTOGRAMS_SQL}) JOIN kinds USING (run_id, stage))
+SELECT run_id, signature, coalesce(saved_docs, 0) AS saved_docs, coalesce(right_docs, 0) AS right_docs
+FROM kept FULL JOIN fixed USING (run_id, signature)
+"""

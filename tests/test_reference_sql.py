@@ -88,6 +88,7 @@ CASES = [
     (corpus.directory_same_rank_report, reference_sql.DIRECTORY_SAME_RANK_REPORT_SQL),
     (reports.dominant_report, reference_sql.DOMINANT_REPORT_SQL),
     (reports.same_rank_report, reference_sql.SAME_RANK_REPORT_SQL),
+    (archive.archive_repair, reference_sql.ARCHIVE_REPAIR_SQL),
     (words.keyword_suggestions, reference_sql.KEYWORD_SUGGESTIONS_SQL),
     (word_index.keyword_list_search, reference_sql.KEYWORD_LIST_SEARCH_SQL),
 ]
