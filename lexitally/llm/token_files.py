@@ -136,12 +136,13 @@ SHARD_ARROW = pa.schema(
 
 
 def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int, text_col: str) -> bytes:
-    """A zstandard dictionary from the id arrays of ``DICTIONARY_TEXTS`` texts, drawn by hash.
+    """A zstandard dictionary from the id arrays of about ``DICTIONARY_TEXTS`` texts, drawn by hash.
 
     It only steers compression, so at most ``DICTIONARY_CHARS`` characters of a text are used.
     Fewer texts than zstandard can train from give an empty dictionary.
     """
-    drawn = docs.select(F.left(F.col(text_col), F.lit(DICTIONARY_CHARS)).alias("text")).orderBy(F.xxhash64("text"))
+    one_in = max(1, docs.count() // DICTIONARY_TEXTS)
+    drawn = docs.where(F.pmod(F.xxhash64(text_col), F.lit(one_in)) == 0).select(F.left(F.col(text_col), F.lit(DICTIONARY_CHARS)))
     texts = [row[0] for row in drawn.limit(DICTIONARY_TEXTS).collect()]
     samples = WordEncoder(tokenizer_json, end_id)(texts) if texts else []
     try:
