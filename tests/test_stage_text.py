@@ -157,3 +157,21 @@ def test_winner_labels_have_no_comma(spark):
 
     rows = histogram_lines(spark.createDataFrame([("sports", 2)], "keyword string, n_docs long"), "winner_histogram").collect()
     assert [tuple(r) for r in rows] == [("winner_histogram", "sports", "sports\t2")]
+
+
+def test_every_stage_keeps_counts_beyond_32_bits(spark, scratch):
+    from lexitally.sources.stage_text import read_stage, write_stage
+
+    large = 3_000_000_000
+    rows = {
+        "counts": ("doc_id string, keyword string, n long", ("/d", "sports", large)),
+        "winners": ("doc_id string, keyword string, n long", ("/d", "sports", large)),
+        "profiles": ("doc_id string, profile array<struct<keyword: string, n: long>>", ("/d", [("sports", large)])),
+        "winner_histogram": ("keyword string, n_docs long", ("sports", large)),
+        "signature_histogram": ("signature array<string>, n_docs long", (["sports"], large)),
+    }
+    for kind, (schema, row) in rows.items():
+        write_stage(spark.createDataFrame([row], schema), f"{scratch}/{kind}", kind)
+        back = read_stage(spark, f"{scratch}/{kind}", kind)
+        assert back.bad.count() == 0
+        assert back.good.first()[-1] == large
