@@ -39,7 +39,7 @@ def kmeans_fixed_point(
     Returns the rows with ``cluster`` and ``center`` columns, and the
     centers.  An empty cluster is re-seeded with the point farthest from
     its center, so all ``k`` clusters are non-empty whenever there are at
-    least ``k`` distinct points.
+    least ``k`` distinct points.  Without any points there are no rows and no centers.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -48,7 +48,11 @@ def kmeans_fixed_point(
 
     shared_dir(points.sparkSession)
     pts = points.checkpoint(eager=True)
-    dims = len(pts.select(vec).first()[0])
+    first = pts.select(vec).first()
+    if first is None:
+        none = F.lit(None)
+        return pts.withColumn("cluster", none.cast("int")).withColumn("center", none.cast("array<double>")), []
+    dims = len(first[0])
     model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="_v").fit(pts.select(array_to_vector(vec).alias("_v")))
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     while True:

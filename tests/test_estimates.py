@@ -86,3 +86,11 @@ def test_classifier_beats_majority_on_held_out(spark, base, scratch):
     p = predictions.collect()
     assert p and all(0.0 <= r["score"] <= 1.0 for r in p)
     assert all(r["topic"] in topics.TOPICS for r in p)
+
+
+def test_clustering_no_points_gives_no_rows(spark):
+    from lexitally.operators.clusters import kmeans_fixed_point
+
+    rows, centers = kmeans_fixed_point(spark.createDataFrame([], "doc_id string, share array<double>"), "share", 4)
+    assert rows.columns == ["doc_id", "share", "cluster", "center"]
+    assert rows.collect() == [] and centers == []
