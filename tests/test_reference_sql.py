@@ -16,6 +16,7 @@ from lexitally.plans import (
     reference_sql,
     reports,
     shared,
+    substring_index,
     topics,
     versions,
     vocabulary,
@@ -84,6 +85,8 @@ CASES = [
     (corpus.whitespace_token_counts, reference_sql.WHITESPACE_TOKEN_COUNTS_SQL),
     (multiset.multi_set_dominant_report, reference_sql.MULTI_SET_DOMINANT_REPORT_SQL),
     (multiset.multi_set_same_rank_report, reference_sql.MULTI_SET_SAME_RANK_REPORT_SQL),
+    (substring_index.indexed_dominant_reports, reference_sql.MULTI_SET_DOMINANT_REPORT_SQL),
+    (substring_index.indexed_same_rank_reports, reference_sql.MULTI_SET_SAME_RANK_REPORT_SQL),
     (archive.stage_consistency_check, reference_sql.STAGE_CONSISTENCY_CHECK_SQL),
     (corpus.directory_same_rank_report, reference_sql.DIRECTORY_SAME_RANK_REPORT_SQL),
     (reports.dominant_report, reference_sql.DOMINANT_REPORT_SQL),
