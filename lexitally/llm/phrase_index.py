@@ -60,38 +60,43 @@ def build_index(docs: DataFrame, phrases: DataFrame, id_col: str = "doc_id", tex
 
 
 def anchored_windows(index: PhraseIndex, phrases: DataFrame, size: int) -> DataFrame:
-    """``phrase, window, offset, term``: the rarest terms of every window of ``size`` words.
+    """``phrase, window, offset, term``: the rarest terms of every different window of ``size`` words.
 
-    Shorter phrases are one window.  ``offset`` counts from the phrase's first word.
+    Shorter phrases are one window.  A window that a phrase repeats counts once, at its first place, so
+    a phrase of one word over and over is a single window.  ``offset`` counts from the phrase's first word.
     """
-    counts = index.postings.groupBy("term").agg(F.count("*").alias("n"))
+    # Written, so that the join knows how small it is.
+    counts = stored(index.postings.groupBy("term").agg(F.count("*").alias("n")), "term-counts")
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - size, F.lit(0)))
-    windows = phrases.select("phrase", "words", F.explode(starts).alias("window"))
-    terms = windows.select("phrase", "window", F.posexplode(F.slice("words", F.col("window") + 1, size)).alias("at", "term"))
+    places = phrases.select("phrase", "words", F.explode(starts).alias("window"))
+    windows = places.groupBy("phrase", F.slice("words", F.col("window") + 1, size).alias("words")).agg(F.min("window").alias("window"))
+    terms = windows.select("phrase", "window", F.posexplode("words").alias("at", "term"))
     rarest = Window.partitionBy("phrase", "window").orderBy(F.coalesce("n", F.lit(0)), "at")
     ranked = terms.join(counts, "term", "left").withColumn("place", F.row_number().over(rarest))
     return ranked.where(F.col("place") <= ANCHORS).select("phrase", "window", (F.col("window") + F.col("at")).alias("offset"), "term")
 
 
 def phrase_runs(index: PhraseIndex, phrases: DataFrame, size: int) -> DataFrame:
-    """Longest runs of at least ``size`` words that documents share with phrases.
+    """Runs of at least ``size`` words that documents share with phrases; together they cover all shared words.
 
     Returns ``row, phrase, first, last`` (document positions).  A phrase of fewer
     words must occur whole.  The lists of each window's rarest terms, moved back by
     their offsets, are intersected first; only where they agree on a start are
-    the lists of the other terms looked at.
+    the lists of that window's other terms looked at.
     """
     anchors = stored(anchored_windows(index, phrases, size), "anchors")
     lists = anchors.select("phrase", "offset", "term").distinct()
     moved = index.postings.join(lists, "term").select("row", "phrase", (F.col("pos") - F.col("offset")).alias("start"), "offset")
     windows = anchors.groupBy("phrase", "window").agg(F.collect_set("offset").alias("offsets"))
-    needed = windows.groupBy("phrase").agg(F.collect_set("offsets").alias("windows"))
+    needed = windows.groupBy("phrase").agg(F.collect_list(F.struct("window", "offsets")).alias("windows"))
     agreed = moved.groupBy("row", "phrase", "start").agg(F.collect_set("offset").alias("seen")).join(needed, "phrase")
-    met = agreed.where(F.exists("windows", lambda w: F.size(F.array_except(w, "seen")) == 0))
-    starts = stored(met.select("row", "phrase", "start"), "starts")
+    met = F.filter("windows", lambda w: F.size(F.array_except(w["offsets"], "seen")) == 0)
+    covered = F.flatten(F.transform(met, lambda w: F.sequence(w["window"], w["window"] + size - 1)))
+    starts = stored(agreed.select("row", "phrase", "start", F.array_distinct(covered).alias("offsets")).where("size(offsets) > 0"), "starts")
 
     terms = phrases.select("phrase", F.size("words").alias("length"), F.posexplode("words").alias("offset", "term"))
-    expected = starts.join(terms, "phrase").withColumn("pos", F.col("start") + F.col("offset"))
+    looked_at = starts.select("row", "phrase", "start", F.explode("offsets").alias("offset"))
+    expected = looked_at.join(terms, ["phrase", "offset"]).withColumn("pos", F.col("start") + F.col("offset"))
     rows = stored(starts.select("row").distinct(), "rows")
     there = index.postings.join(rows, "row", "left_semi").select("row", "pos", "term")
     found = expected.join(there, ["row", "pos", "term"])
