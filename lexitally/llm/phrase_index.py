@@ -88,7 +88,7 @@ def phrase_runs(index: PhraseIndex, phrases: DataFrame, size: int) -> DataFrame:
     lists = anchors.select("phrase", "offset", "term").distinct()
     moved = index.postings.join(lists, "term").select("row", "phrase", (F.col("pos") - F.col("offset")).alias("start"), "offset")
     windows = anchors.groupBy("phrase", "window").agg(F.collect_set("offset").alias("offsets"))
-    needed = windows.groupBy("phrase").agg(F.collect_list(F.struct("window", "offsets")).alias("windows"))
+    needed = stored(windows.groupBy("phrase").agg(F.collect_list(F.struct("window", "offsets")).alias("windows")), "windows")
     agreed = moved.groupBy("row", "phrase", "start").agg(F.collect_set("offset").alias("seen")).join(needed, "phrase")
     met = F.filter("windows", lambda w: F.size(F.array_except(w["offsets"], "seen")) == 0)
     covered = F.flatten(F.transform(met, lambda w: F.sequence(w["window"], w["window"] + size - 1)))
