@@ -105,11 +105,11 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
         line = F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string")))
         return F.array_join(line, ",")
 
+    def counted(k: int) -> Column:
+        return F.size(F.filter("certain", lambda s: s["kind"] == k)).cast("long")
+
     certain = F.filter("spans", lambda s: ~s["added"])
-    counts = [
-        F.size(F.filter("certain", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-        for k, kind in enumerate(personal_data.FORMATS)
-    ]
+    counts = [counted(k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.FORMATS)]
     return found.select("doc_id", "spans", certain.alias("certain")).select(
         "doc_id", *counts, F.sha2(listed(F.col("certain")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )

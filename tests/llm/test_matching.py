@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from lexitally.llm import licenses, personal_data, phrase_index, simhash
+from lexitally.llm import licenses, personal_data, phrase_index, queries, simhash
 from lexitally.llm.components import connected_components
 from lexitally.llm.license_texts import LICENSE_TEXTS
 
@@ -188,6 +188,16 @@ def test_certain_spans_equal_plain_patterns(spark):
     assert personal_data.find_personal_data(documents(spark, [])).collect() == []
 
 
+def test_certain_spans_are_counted_by_kind(spark, scratch):
+    rnd = random.Random(3)
+    texts = [" ".join(rnd.choices(MADE_UP, k=rnd.randint(1, 9))) for _ in range(60)]
+    documents(spark, texts + ODD_TEXTS).write.parquet(f"{scratch}/documents.parquet")
+    found = queries.personal_spans(spark, scratch).collect()
+    got = [(r.doc_id, [r.n_email, r.n_ip, r.n_card, r.n_phone]) for r in found]
+    wanted = [(i, [sum(kind == k for _, kind, _ in plain_spans(t)) for k in range(4)]) for i, t in collected(documents(spark, texts + ODD_TEXTS))]
+    assert order(got) == order(wanted)
+
+
 def test_look_alikes_are_accepted_and_redacted(spark):
     rnd = random.Random(4)
 
