@@ -51,8 +51,10 @@ PERSONAL = ["(###) ###-####", "###-###-####", "### ### ####", "###.###.####", "#
             "0### ######", "0# ## ## ## ##", "0#.##.##.##.##", "0## #### ####", "### ### ###", "###-####", "a.b## [at] mail#.example.org",
             "4### #### #### ###=", "5###-####-####-###=", "4###.####.####.###=", "5##############="]
 IMPERSONAL = ["19##-1#-0#", "0#.1#.20##", "20##1#0#", "19##-20##", "# ### ###", "#.########", "####################", "a## [at] noon"]
-#: Candidates that the trees are fitted to, and the precision that their threshold must reach.
-TRAIN_ROWS, PRECISION = 4_000, 0.95
+#: The least share of the made-up spans among all that the trees learn from, and the precision that their threshold must reach.
+MADE_UP_SHARE, PRECISION = 0.1, 0.95
+#: Scores are told apart in so many steps for the threshold; a power of two, so that no score is rounded up.
+SCORE_STEPS = 1 << 14
 #: Array items and characters handled together, so that the time for long texts grows with their length.
 BLOCK = 2_048
 
@@ -204,17 +206,20 @@ class SpanModel:
     trees: list[tuple[float, tuple | float]]
     threshold: float
 
-    def probability(self, hit: Column, before: Column) -> Column:
-        def answer(node: tuple | float, values: Column) -> Column:
+    def rate(self, values: Column) -> Column:
+        """The probability of a personal span with these ``features``."""
+
+        def answer(node: tuple | float) -> Column:
             if isinstance(node, float):
                 return F.lit(node)
             feature, threshold, low, high = node
-            return F.when(values[feature] <= threshold, answer(low, values)).otherwise(answer(high, values))
+            return F.when(values[feature] <= threshold, answer(low)).otherwise(answer(high))
 
-        def margin(values: Column) -> Column:
-            return reduce(lambda a, b: a + b, [answer(tree, values) * weight for weight, tree in self.trees], F.lit(0.0))
+        margin = reduce(lambda a, b: a + b, [answer(tree) * weight for weight, tree in self.trees], F.lit(0.0))
+        return 1 / (1 + F.exp(-2 * margin))
 
-        return 1 / (1 + F.exp(-2 * bound(F.array(*features(hit, before)), margin)))
+    def probability(self, hit: Column, before: Column) -> Column:
+        return bound(F.array(*features(hit, before)), self.rate)
 
     def accepts(self, hit: Column, before: Column) -> Column:
         return self.probability(hit, before) >= self.threshold
@@ -239,22 +244,33 @@ def train_spans(found: DataFrame) -> SpanModel:
     """Trees that tell disguised valid spans from refuted ones, fitted to the ``candidates`` column of ``found``.
 
     Loose spans that no check proves or refutes have no label: they take no part here, so
-    they may be as frequent as they like.  At most ``TRAIN_ROWS`` spans are drawn by hash,
-    half of them of each label, and ``examples`` added; both labels weigh the same.  Half of the rows
+    they may be as frequent as they like.  All others do, and ``examples`` too.  Spans whose features
+    are equal become one row that weighs as much as they; both labels weigh the same.  Half of the spans
     set the threshold: the lowest score of a valid span from which ``PRECISION`` are valid.
     """
     names = [f"f{i}" for i in range(len(features(F.col("hit"), F.col("before"))))]
-    draw = F.xxhash64("hit", "before")
     spans = found.select(F.explode("candidates").alias("s"))
     proved = spans.where("s.valid").select(F.explode(disguised(F.col("s"))).alias("hit"), "s.before", F.lit(1).alias("label"))
     refuted = spans.where(~F.col("s.valid") & is_refuted(F.col("s"))).select("s.hit", "s.before", F.lit(0).alias("label"))
-    drawn = [some.orderBy(draw, "hit", "before").limit(TRAIN_ROWS // 2) for some in (proved, refuted)]
+    labelled = proved.unionByName(refuted).withColumn("made_up", F.lit(False))
+    rows = labelled.unionByName(examples(found.sparkSession).withColumn("made_up", F.lit(True)))
     values = [column.alias(name) for column, name in zip(features(F.col("hit"), F.col("before")), names, strict=True)]
-    rows = reduce(DataFrame.unionByName, drawn, examples(found.sparkSession))
-    sample = stored(rows.select("hit", "before", F.col("label").cast("double").alias("label"), (F.pmod(draw, F.lit(2)) == 0).alias("held"), *values), "span-sample")
-    sizes = {(row.held, row.label): row.n for row in sample.groupBy("held", "label").agg(F.count("*").alias("n")).collect()}
-    weight = F.when(F.col("label") == 1, sizes[False, 0.0] / sizes[False, 1.0]).otherwise(1.0)
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(sample.where("not held").withColumn("weight", weight))
+    held = (F.pmod(F.xxhash64("hit", "before"), F.lit(2)) == 0).alias("held")
+    alike = rows.select(F.col("label").cast("double").alias("label"), "made_up", held, *values)
+    alike = stored(alike.groupBy(*alike.columns).agg(F.count("*").alias("n")), "span-features")
+
+    sizes = {(row.held, row.label, row.made_up): row.n for row in alike.groupBy("held", "label", "made_up").agg(F.sum("n").alias("n")).collect()}
+    weight = F.lit(None).cast("double")
+    for part in (False, True):
+        for label in (0.0, 1.0):
+            real, made_up = sizes.get((part, label, False), 0), sizes[part, label, True]
+            each = max(1.0, MADE_UP_SHARE * real / made_up)  # of the made-up spans; a real one counts once
+            for kind, one in ((False, 1.0), (True, each)):
+                same = (F.col("held") == part) & (F.col("label") == label) & (F.col("made_up") == kind)
+                weight = F.when(same, F.col("n") * (one / (real + each * made_up))).otherwise(weight)
+    weighted = alike.withColumn("weight", weight)  # adds up to 1 for each label, in either half
+    scale = sum(n for (part, _, _), n in sizes.items() if not part)
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(weighted.where("not held").withColumn("weight", F.col("weight") * scale))
     model = GBTClassifier(maxIter=8, maxDepth=3, seed=7, weightCol="weight").fit(vectors)
 
     def plain(node) -> tuple | float:
@@ -264,12 +280,15 @@ def train_spans(found: DataFrame) -> SpanModel:
         return split.featureIndex(), float(split.threshold()), plain(node.leftChild()), plain(node.rightChild())
 
     trees = [(float(w), plain(tree._java_obj.rootNode())) for w, tree in zip(model.treeWeights, model.trees, strict=True)]
-    score = SpanModel(trees, 0.0).probability(F.col("hit"), F.col("before"))
-    held = sample.where("held").groupBy(score.alias("score")).agg(F.sum("label").alias("valid"), F.count("*").alias("n"))
+    values = F.array(*names)
+    score = F.floor(SpanModel(trees, 0.0).rate(values) * SCORE_STEPS) / SCORE_STEPS
+    scored = weighted.where("held").groupBy(score.alias("score")).agg(
+        F.sum(F.col("weight") * F.col("label")).alias("valid"), F.sum(F.col("weight") * (1 - F.col("label"))).alias("wrong")
+    )
     valid = wrong = 0.0
     threshold = 1.0  # no score is as high
-    for row in held.orderBy(F.desc("score")).collect():  # at most as many scores as sampled rows
-        valid, wrong = valid + row.valid / sizes[True, 1.0], wrong + (row.n - row.valid) / sizes[True, 0.0]
+    for row in scored.orderBy(F.desc("score")).collect():  # at most SCORE_STEPS rows
+        valid, wrong = valid + row.valid, wrong + row.wrong
         if row.valid and valid >= PRECISION * (valid + wrong):
             threshold = row.score
     return SpanModel(trees, threshold)

@@ -8,6 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from lexitally.llm import licenses, personal_data, phrase_index, queries, simhash
+from lexitally.llm.common import stored
 from lexitally.llm.components import connected_components
 from lexitally.llm.license_texts import LICENSE_TEXTS
 
@@ -198,6 +199,24 @@ def test_certain_spans_are_counted_by_kind(spark, scratch):
     assert order(got) == order(wanted)
 
 
+def test_every_labelled_span_shapes_the_trees(spark, monkeypatch):
+    """Rare valid spans count, however many others there are: the weights add up to all of them."""
+    texts = [f"Call +1 (437) 555-{1000 + i} now" for i in range(6000)] + ["card 4111 1111 1111 1111 x"] * 3  # made up
+    kept = {}
+
+    def keep(df, name):
+        kept[name] = stored(df, name)
+        return kept[name]
+
+    found = personal_data.find_candidates(documents(spark, texts))
+    monkeypatch.setattr(personal_data, "stored", keep)
+    personal_data.train_spans(found)
+    learned = kept["span-features"].where("label = 1 and not made_up")
+    phones = sum(len(plain_spans(text)) for _, text in collected(documents(spark, texts)) if "Call" in (text or ""))
+    assert learned.agg({"n": "sum"}).first()[0] == 3 * phones + 2 * 3
+    assert learned.count() < 20
+
+
 def test_look_alikes_are_accepted_and_redacted(spark):
     rnd = random.Random(4)
 
