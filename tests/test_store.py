@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from lexitally.plans import corpus, versions
-from lexitally.sources.store import DOC_FILES_SCHEMA, DOC_LINES_SCHEMA
+from lexitally.sources.store import DOC_FILES_SCHEMA, DOC_LINES_SCHEMA, lines_once
 
 T0 = dt.datetime(2026, 1, 1, 12, 0, 0)
 ROOT = "/c/news"
@@ -109,3 +109,12 @@ def test_ignored_line_counts(spark, store):
 
     row = ignored_line_counts(read_table(spark, store, "doc_files"), read_table(spark, store, "doc_lines")).first()
     assert (row["null_text"], row["unknown_file"], row["redelivered"]) == (1, 1, 1)
+
+
+def test_only_redelivered_lines_are_shuffled(spark):
+    rows = [(f, n, f"text {f} {n}") for f in (1, 2, None) for n in (*range(50), None)]
+    lines = spark.createDataFrame(rows + rows[::7] + rows[::14], "file_id long, line_no long, text string")
+    once = lines_once(lines)
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("BroadcastHashJoin"), plan.count("hashpartitioning(")) == (2, 1)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(rows, key=str)
