@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.keywords import WORD_MODES
 from lexitally.functions.matching import letter_tokens
+from lexitally.operators.counting import token_counts
 from lexitally.plans.versions import valid_lists
 from lexitally.session import scratch_dir
-from lexitally.sources.store import Store, corpus_lines
+from lexitally.sources.store import Store
 
 WORDS_SCHEMA = "token string, doc_id string, n bigint, first_line bigint"
 DOCUMENTS_SCHEMA = "doc_id string, n_words bigint"
@@ -25,10 +26,8 @@ DOCUMENTS_SCHEMA = "doc_id string, n_words bigint"
 def build_index(files: DataFrame, lines: DataFrame, path: str) -> None:
     """Write the index of the corpus to the new folder ``path``."""
     spark = files.sparkSession
-    found = corpus_lines(files, lines).select("doc_id", "line_no", F.explode(letter_tokens("text")).alias("token"))
-    counted = found.groupBy("token", "doc_id").agg(F.count("*").alias("n"), F.min("line_no").alias("first_line"))
     # Counted once: dealing out by range looks at its input twice.
-    counted.write.parquet(f"{path}/counted")
+    token_counts(files, lines, letter_tokens).write.parquet(f"{path}/counted")
     counts = spark.read.schema(WORDS_SCHEMA).parquet(f"{path}/counted")
     # A word of very many documents is split by document.
     counts.repartitionByRange("token", "doc_id").sortWithinPartitions("token", "doc_id").write.parquet(f"{path}/words")
