@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.keywords import SUBSTRING_MODES, WORD_MODES
 from lexitally.functions.matching import substring_hits, whitespace_tokens
+from lexitally.operators.counting import token_counts
 from lexitally.operators.ranking import dominant_histogram, dominant_keyword, rank_signature, signature_histogram
 from lexitally.plans.versions import valid_lists
 from lexitally.plans.word_index import WORDS_SCHEMA, build_index
 from lexitally.session import scratch_dir
-from lexitally.sources.store import Store, corpus_lines
+from lexitally.sources.store import Store
 
 TOKENS_SCHEMA = "token string, doc_id string, n bigint, part int"
 VOCABULARY_SCHEMA = "token string, part int"
@@ -30,9 +31,8 @@ VOCABULARY_SCHEMA = "token string, part int"
 def build_token_index(files: DataFrame, lines: DataFrame, path: str) -> None:
     """Write the index of the corpus to the new folder ``path``; Spark sizes the parts."""
     spark = files.sparkSession
-    found = corpus_lines(files, lines).select("doc_id", F.explode(whitespace_tokens("text")).alias("token"))
     # Counted once: dealing out by range looks at its input twice.
-    found.groupBy("token", "doc_id").agg(F.count("*").alias("n")).write.parquet(f"{path}/counted")
+    token_counts(files, lines, whitespace_tokens).drop("first_line").write.parquet(f"{path}/counted")
     counts = spark.read.schema("token string, doc_id string, n bigint").parquet(f"{path}/counted")
     # A token of very many documents is split by document.
     dealt = counts.repartitionByRange("token", "doc_id").withColumn("part", F.spark_partition_id())
