@@ -23,7 +23,7 @@ def outermost(docs: DataFrame) -> DataFrame:
 def write_ordered(counts: DataFrame, path: str, n_files: int | None = None) -> None:
     """Save ``doc_id, token, n`` as lines ``DOC/TOKEN<TAB>N`` under ``path``, which must not exist.
 
-    ``lines`` holds the text files.  They follow one another in the order of the keys' UTF-8
+    ``lines`` holds the text files, packed with gzip, as each line repeats its document's path.  They follow one another in the order of the keys' UTF-8
     bytes, and are sorted within.  ``files`` lists each file's first and last key and its lines,
     so one document's counts are found by reading one file.
     """
@@ -38,7 +38,7 @@ def write_ordered(counts: DataFrame, path: str, n_files: int | None = None) -> N
     )
     n = n_files or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = keyed.repartitionByRange(n, "group").sortWithinPartitions("key")
-    ordered.select(F.concat("key", F.lit("\t"), F.col("n").cast("string"))).write.text(f"{path}/lines")
+    ordered.select(F.concat("key", F.lit("\t"), F.col("n").cast("string"))).write.text(f"{path}/lines", compression="gzip")
     lines = read_lines(spark, path)
     files = lines.groupBy("file").agg(F.min("key").alias("first_key"), F.max("key").alias("last_key"), F.count("*").alias("n_lines"))
     files.write.parquet(f"{path}/files")
