@@ -3,13 +3,15 @@ dominate, and every hit with the text around it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.keywords import DEFAULT_KEYWORDS, keyword_array, normalize_keywords
-from lexitally.functions.matching import bound, letter_tokens, substring_hits, word_pattern
+from lexitally.functions.matching import letter_tokens, substring_hits, word_pattern
 from lexitally.operators.counting import corpus_counts
 from lexitally.operators.ranking import dominant_keyword
 from lexitally.sources.store import Store, current_files
@@ -70,40 +72,46 @@ def suggested_words(
     return best.select("keyword", "place", "word", (F.col("held_in") / F.col("docs_in")).alias("share_in"), share_out.alias("share_out"))
 
 
+def _in_their_places(keywords: Sequence[str], around: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Batches of ``file_id, line_no, text`` as one row per hit, with the text around it."""
+    longest_first = sorted(keywords, key=len, reverse=True)
+    pattern = re.compile(f"(?<![a-z])(?:{'|'.join(longest_first)})(?![a-z])", re.ASCII | re.IGNORECASE)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, starts, found, before, after = [], [], [], [], []
+            for row, text in enumerate(batch.column("text").to_pylist()):
+                for hit in pattern.finditer(text):
+                    start, end = hit.span()
+                    rows.append(row)
+                    starts.append(start + 1)
+                    found.append(hit[0])
+                    before.append(text[max(start - around, 0) : start])
+                    after.append(text[end : end + around])
+            keys = batch.select(["file_id", "line_no"]).take(pa.array(rows, pa.int64()))
+            texts = [pa.array(column, pa.string()) for column in (found, before, after)]
+            yield pa.RecordBatch.from_arrays(
+                [*keys.columns, pa.array(starts, pa.int32()), *texts], ["file_id", "line_no", "start", "found", "before", "after"]
+            )
+
+    return find
+
+
 def concordance(
     files: DataFrame, lines: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS, around: int = 40
 ) -> DataFrame:
     """``doc_id, line_no, start, keyword, found, before, after``: every whole-word hit in its place.
 
     ``start`` counts characters from 1, and ``before`` and ``after`` are up to ``around`` characters of
-    the line as delivered.  Lines are matched where they are read; only hits are shuffled.
+    the line as delivered.  Lines are matched where they are read, and only those with a hit go to
+    Python, which walks through each once; only hits are shuffled.
     """
-    pattern, text = word_pattern(normalize_keywords(keywords, "word")), F.col("text")
-
-    def hits(cut: Column) -> Column:
-        """Each hit with the length of all up to its end."""
-
-        def placed(lengths: Column) -> Column:
-            def hit(word: Column, i: Column) -> Column:
-                end = F.aggregate(F.slice(lengths, F.lit(1), i + 1), F.lit(0), lambda a, n: a + n)
-                return F.struct((end - F.length(word) + 1).alias("start"), word.alias("found"))
-
-            return F.transform(cut["found"], hit)
-
-        lengths = F.transform(cut["found"], lambda word, i: F.length(word) + F.length(F.get(cut["gaps"], i)))
-        return bound(lengths, placed)
-
-    cut = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-    found = lines.where(text.rlike(pattern)).select("file_id", "line_no", "text", F.inline(bound(cut, hits)))
-    first = F.greatest(F.col("start") - around, F.lit(1))
-    shown = found.select(
-        "file_id", "line_no", "start", F.lower("found").alias("keyword"), "found",
-        F.substring(text, first, F.col("start") - first).alias("before"),
-        F.substring(text, F.col("start") + F.length("found"), F.lit(around)).alias("after"),
-    )
-    once = shown.dropDuplicates(["file_id", "line_no", "start"])
+    keywords = normalize_keywords(keywords, "word")
+    holding = lines.where(F.col("text").rlike(word_pattern(keywords))).select("file_id", "line_no", "text")
+    schema = "file_id bigint, line_no bigint, start int, found string, before string, after string"
+    once = holding.mapInArrow(_in_their_places(keywords, around), schema).dropDuplicates(["file_id", "line_no", "start"])
     docs = current_files(files).select("file_id", "doc_id")
-    return once.join(docs, "file_id").select("doc_id", "line_no", "start", "keyword", "found", "before", "after")
+    return once.join(docs, "file_id").select("doc_id", "line_no", "start", F.lower("found").alias("keyword"), "found", "before", "after")
 
 
 # ---------------------------------------------------------------- over a store folder
