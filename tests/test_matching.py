@@ -4,6 +4,7 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lexitally.functions.keywords import DEFAULT_KEYWORDS, KeywordListError, first_broken_rule, normalize_keywords
 from lexitally.functions.matching import (
@@ -111,3 +112,10 @@ def test_keyword_list_rules():
         assert e.reason == "null_or_empty"
     else:
         raise AssertionError("an empty list must be rejected")
+
+
+def test_text_is_searched_once_for_all_keywords(spark):
+    """A text drawn anew at every look at it would now and then hold both words, or neither."""
+    drawn = F.when(F.rand(3) < 0.5, "sports").otherwise("politics")
+    counts = spark.range(200).select(word_counts(drawn, ["politics", "sports"]).alias("n"))
+    assert {tuple(row.n) for row in counts.collect()} == {(0, 1), (1, 0)}
