@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 
 from lexitally.plans import corpus, versions
+from lexitally.functions.matching import letter_tokens
+from lexitally.operators import counting
 from lexitally.sources.store import DOC_FILES_SCHEMA, DOC_LINES_SCHEMA, lines_once
 
 T0 = dt.datetime(2026, 1, 1, 12, 0, 0)
@@ -118,3 +120,14 @@ def test_only_redelivered_lines_are_shuffled(spark):
     plan = once._jdf.queryExecution().executedPlan().toString()
     assert (plan.count("BroadcastHashJoin"), plan.count("hashpartitioning(")) == (2, 1)
     assert sorted(map(tuple, once.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_long_and_short_files_are_counted_alike(spark, monkeypatch):
+    monkeypatch.setattr(counting, "LONG_FILE", 3)
+    rows = [(1, n, "a b a") for n in range(3)] + [(2, n, "a c") for n in range(5)] + [(9, 1, "of no document")]
+    lines = spark.createDataFrame(rows + rows[::2], "file_id long, line_no long, text string")
+    docs = spark.createDataFrame([(1, "short"), (2, "long")], "file_id long, doc_id string")
+    found = counting.file_token_counts(lines, letter_tokens, docs)
+    assert sorted((r.doc_id, r.token, r.n, r.first_line) for r in found.collect()) == [
+        ("long", "a", 5, 0), ("long", "c", 5, 0), ("short", "a", 6, 0), ("short", "b", 3, 0),
+    ]
