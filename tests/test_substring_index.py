@@ -53,3 +53,8 @@ def test_only_parts_with_matching_tokens_are_read(spark, index):
 
 def test_no_lists(spark, index):
     assert list_counts(spark, index[0], []).collect() == []
+
+
+def test_paths_stand_once_for_each_document(spark, index):
+    assert "doc_id" not in spark.read.parquet(f"{index[0]}/tokens").columns
+    assert {tuple(row) for row in spark.read.parquet(f"{index[0]}/documents").collect()} == set(index[1].items())
