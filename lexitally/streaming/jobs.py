@@ -48,24 +48,29 @@ def _state(spark: SparkSession, state_dir: str) -> DeltaTable:
     return DeltaTable(spark, f"{state_dir}/state", schema, newest_version)
 
 
-def newest_arrivals(arrivals: DataFrame) -> DataFrame:
-    """``path, version, file_id, visible``: the highest version of each path in a batch."""
+def newest_arrivals(arrivals: DataFrame, *keys: str) -> DataFrame:
+    """``keys..., path, version, file_id, visible``: the highest version of each path in a batch, or in each by ``keys``."""
     newest = F.max(F.struct("version", "file_id", is_visible().alias("visible"))).alias("r")
-    return arrivals.groupBy("path").agg(newest).select("path", "r.*")
+    return arrivals.groupBy(*keys, "path").agg(newest).select(*keys, "path", "r.*")
+
+
+def state_rows(arrivals: DataFrame, counts: DataFrame, *keys: str) -> DataFrame:
+    """What a batch of listing rows, or each by ``keys``, adds to the state: only its own paths."""
+    newest = newest_arrivals(arrivals, *keys)
+    none = [F.lit(None).cast("string").alias("keyword"), F.lit(None).cast("bigint").alias("n")]
+    columns = (*keys, "path", "keyword", "n", "version", "file_id", "visible")
+    markers = newest.select("*", *none).select(*columns)
+    hits = newest.where("visible").join(counts, "file_id").select(*columns)
+    return markers.unionByName(hits)
 
 
 def merge_listing(spark: SparkSession, state_dir: str, arrivals: DataFrame, counts: DataFrame, version: int) -> None:
     """Merge one batch of listing rows into the state table as delta ``version``.
 
-    ``counts`` gives ``file_id, keyword, n`` for any file version.  Only the batch's own paths are
-    written, and earlier state is not read: reading the table picks each path's highest version.
+    ``counts`` gives ``file_id, keyword, n`` for any file version.  Earlier state is not
+    read: reading the table picks each path's highest version.
     """
-    newest = newest_arrivals(arrivals)
-    none = [F.lit(None).cast("string").alias("keyword"), F.lit(None).cast("bigint").alias("n")]
-    columns = ("path", "keyword", "n", "version", "file_id", "visible")
-    markers = newest.select("*", *none).select(*columns)
-    hits = newest.where("visible").join(counts, "file_id").select(*columns)
-    _state(spark, state_dir).append(markers.unionByName(hits), f"{version:020d}")
+    _state(spark, state_dir).append(state_rows(arrivals, counts), f"{version:020d}")
 
 
 def counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -76,18 +81,16 @@ def counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
 def counts_upsert(spark: SparkSession, files: DataFrame, lines: DataFrame, state_dir: str) -> DataFrame:
     """Merge the listing day by day (UTC day of ``arrived_at``, in order); returns the final table.
 
-    Counts of every file version are computed once and written by the day on
-    which the version arrived, so each merge reads the counts of its own day only.
+    Every day's rows are worked out together and saved by day, so each merge reads and writes those of
+    its own day only.
     """
-    dated = files.withColumn("day", F.to_date("arrived_at"))
-    by_day = version_file_counts(lines).join(dated.select("file_id", "day").distinct(), "file_id")
-    path = scratch_dir(spark, "version-counts")
-    by_day.hint("rebalance", "day").write.partitionBy("day").parquet(path)
-    counts = spark.read.schema("file_id bigint, keyword string, n bigint, day date").parquet(path)
+    dated, state = files.withColumn("day", F.to_date("arrived_at")), _state(spark, state_dir)
+    path = scratch_dir(spark, "daily-rows")
+    state_rows(dated, version_file_counts(lines), "day").hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    rows = spark.read.schema(f"{state.schema}, day date").parquet(path)
     days = [r["day"] for r in dated.select("day").distinct().orderBy("day").collect()]
     for i, day in enumerate(days):
-        of_day = F.col("day") == F.lit(day)
-        merge_listing(spark, state_dir, dated.where(of_day), counts.where(of_day).drop("day"), i)
+        state.append(rows.where(F.col("day") == F.lit(day)).drop("day"), f"{i:020d}")
     return counts_table(spark, state_dir)
 
 

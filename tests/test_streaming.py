@@ -103,6 +103,15 @@ def test_seen_numbers_are_kept_as_ranges():
         assert all(after[0] > before[1] + 1 for before, after in zip(ranges, ranges[1:]))
 
 
+def test_a_further_day_costs_few_jobs(spark, scratch):
+    listing = files(spark, *[(i, f"f{i}", 1, False, i) for i in range(10)])
+    text = lines(spark, *[(i, 1, "sports") for i in range(10)])
+    spark.sparkContext.setJobGroup(scratch, "daily merges")
+    jobs.counts_upsert(spark, listing, text, scratch)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(scratch)) < 30
+
+
 def test_deltas_fold_and_a_repeated_batch_changes_nothing(spark, scratch, monkeypatch):
     monkeypatch.setattr(deltas, "FOLD_FROM", 3)
     table = deltas.DeltaTable(spark, scratch, "k string, n bigint", deltas.added_up("k"))
