@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-#: Line numbers that share a state: a huge file is dealt out over many.
-LINES_PER_STATE = 1 << 16
+#: Line numbers of a file that stay together: a huge file is dealt out over many states.
+LINES_PER_PART = 1 << 16
+#: States that all files share.  Calling Python for a state costs far more than looking up a line.
+STATES = 1024
 
 
 def take_in(ranges: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -25,21 +27,38 @@ def take_in(ranges: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.nda
     return new, np.stack([every[starts, 0], every[ends, 1]], axis=1)
 
 
+def take_in_files(held: np.ndarray, files: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``take_in`` for distinct lines of many files at once; ``held`` has rows ``file_id, first, last``.
+
+    The parts of files are laid end to end on one line of numbers, with a gap between them that no range bridges.
+    """
+    firsts, width = np.concatenate([held[:, 1], numbers]), LINES_PER_PART + 1
+    keys = np.stack([np.concatenate([held[:, 0], files]), firsts // LINES_PER_PART], axis=1)
+    parts, at = np.unique(keys, axis=0, return_inverse=True)
+    places = at.reshape(-1) * width + firsts % LINES_PER_PART
+    starts = places[: len(held)]
+    new, ranges = take_in(np.stack([starts, starts + held[:, 2] - held[:, 1]], axis=1), places[len(held) :])
+    part = parts[ranges[:, 0] // width]
+    first = part[:, 1] * LINES_PER_PART + ranges[:, 0] % width
+    return new, np.stack([part[:, 0], first, first + ranges[:, 1] - ranges[:, 0]], axis=1)
+
+
 def new_lines(lines: DataFrame) -> DataFrame:
     """The rows of a stream whose ``(file_id, line_no)`` comes for the first time, however late copies arrive.
 
-    The state of a file is the ranges of its line numbers seen so far, so it grows with files and
+    The states hold the ranges of line numbers seen so far, so they grow with files and
     gaps, not with lines.  Rows should carry counts rather than text: all of them pass through Python.
     """
     schema = lines.schema
 
     def first_ones(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        ranges = np.array(state.get[0] if state.exists else [], np.int64).reshape(-1, 2)
+        held = np.array(state.get[0] if state.exists else [], np.int64).reshape(-1, 3)
         for part in parts:
-            once = part.drop_duplicates("line_no")
-            new, ranges = take_in(ranges, once["line_no"].to_numpy(np.int64))
+            once = part.drop_duplicates(["file_id", "line_no"])
+            new, held = take_in_files(held, once["file_id"].to_numpy(np.int64), once["line_no"].to_numpy(np.int64))
             yield once[new][schema.names]
-        state.update((ranges.ravel().tolist(),))
+        state.update((held.ravel().tolist(),))
 
-    keyed = lines.withColumn("part_of_file", F.floor(F.col("line_no") / LINES_PER_STATE)).groupBy("file_id", "part_of_file")
-    return keyed.applyInPandasWithState(first_ones, schema, "ranges array<bigint>", "append", GroupStateTimeout.NoTimeout)
+    part_of_file = F.floor(F.col("line_no") / LINES_PER_PART)
+    shared = lines.withColumn("state", F.pmod(F.xxhash64("file_id", part_of_file), F.lit(STATES))).groupBy("state")
+    return shared.applyInPandasWithState(first_ones, schema, "ranges array<bigint>", "append", GroupStateTimeout.NoTimeout)

@@ -7,7 +7,7 @@ import numpy as np
 
 from lexitally.sources.store import DOC_FILES_SCHEMA, DOC_LINES_SCHEMA
 from lexitally.streaming import deltas, jobs
-from lexitally.streaming.seen_lines import take_in
+from lexitally.streaming.seen_lines import LINES_PER_PART, take_in, take_in_files
 from lexitally.streaming.snapshots import read_snapshot
 
 START = datetime(2024, 1, 1, 0, 30)
@@ -103,6 +103,18 @@ def test_seen_numbers_are_kept_as_ranges():
         assert all(after[0] > before[1] + 1 for before, after in zip(ranges, ranges[1:]))
 
 
+def test_lines_of_many_files_are_told_apart():
+    rnd, seen, held = random.Random(3), set(), np.zeros((0, 3), np.int64)
+    edge = LINES_PER_PART
+    for _ in range(200):
+        lines = rnd.sample([(f, n) for f in (-5, 2, 7) for n in (-1, 0, 1, 2, edge - 1, edge, edge + 1, 2**62)], rnd.randint(0, 5))
+        files, numbers = np.array(lines, np.int64).reshape(-1, 2).T
+        new, held = take_in_files(held, files, numbers)
+        assert [line not in seen for line in lines] == new.tolist()
+        seen |= set(lines)
+        assert sorted((f, n) for f, first, last in held.tolist() for n in range(first, last + 1)) == sorted(seen)
+
+
 def test_a_further_day_costs_few_jobs(spark, scratch):
     listing = files(spark, *[(i, f"f{i}", 1, False, i) for i in range(10)])
     text = lines(spark, *[(i, 1, "sports") for i in range(10)])
