@@ -7,7 +7,7 @@ import numpy as np
 
 from lexitally.sources.store import DOC_FILES_SCHEMA, DOC_LINES_SCHEMA
 from lexitally.streaming import deltas, jobs
-from lexitally.streaming.seen_lines import LINES_PER_PART, take_in, take_in_files
+from lexitally.streaming.seen_lines import LINES_PER_PART, STATES, new_lines, take_in, take_in_files
 from lexitally.streaming.snapshots import read_snapshot
 
 START = datetime(2024, 1, 1, 0, 30)
@@ -115,6 +115,16 @@ def test_lines_of_many_files_are_told_apart():
         assert sorted((f, n) for f, first, last in held.tolist() for n in range(first, last + 1)) == sorted(seen)
 
 
+def test_states_do_not_grow_in_number_with_files(spark, scratch):
+    lines(spark, *[(i, 1, "sports") for i in range(5 * STATES)] * 2).write.parquet(f"{scratch}/l")
+    stream = new_lines(spark.readStream.schema(DOC_LINES_SCHEMA).parquet(f"{scratch}/l"))
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ckpt")
+    query = writer.trigger(availableNow=True).start(f"{scratch}/out")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == 5 * STATES
+    assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in map(dict, query.recentProgress) if p["stateOperators"]) <= STATES
+
+
 def test_a_further_day_costs_few_jobs(spark, scratch):
     listing = files(spark, *[(i, f"f{i}", 1, False, i) for i in range(10)])
     text = lines(spark, *[(i, 1, "sports") for i in range(10)])
