@@ -119,3 +119,10 @@ def test_text_is_searched_once_for_all_keywords(spark):
     drawn = F.when(F.rand(3) < 0.5, "sports").otherwise("politics")
     counts = spark.range(200).select(word_counts(drawn, ["politics", "sports"]).alias("n"))
     assert {tuple(row.n) for row in counts.collect()} == {(0, 1), (1, 0)}
+
+
+def test_lists_without_a_keyword_in_the_line_are_not_counted(spark):
+    """Counting ends in an explode; a list that the line does not concern adds nothing to it."""
+    lines = spark.createDataFrame([(1, "sports ésports"), (2, "musicians, spsportsorts")], "id int, text string")
+    found = substring_hits(lines, ["id"], "text", [["sports"], ["é", "sport"], ["music", "sports"], ["travel"]])
+    assert sorted(map(tuple, found.collect())) == [(1, 0, 0, 2), (1, 1, 0, 1), (1, 1, 1, 2), (1, 2, 1, 2), (2, 0, 0, 2), (2, 1, 1, 1), (2, 2, 0, 1), (2, 2, 1, 2)]
